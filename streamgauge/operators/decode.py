@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.config import REPLAY_ORIGIN_US
 from streamgauge.functions.json import (
     USER_FIELDS, extra_keys, is_json_integer, is_present, json_kind, member, member_int, member_text,
     strict_json, utf8_text,
@@ -111,9 +110,3 @@ def field_mismatches(obj: Column) -> dict[str, tuple[Column, Column]]:
             bad = F.lit(False)
         out[f] = (present, bad)
     return out
-
-
-__all__ = [
-    "USER_COLUMNS", "with_json_value", "user_columns", "decode_users", "email_of", "send_times",
-    "replay_latency", "quarantine", "field_checks", "field_mismatches", "REPLAY_ORIGIN_US",
-]

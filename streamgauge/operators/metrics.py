@@ -8,12 +8,13 @@ the configured trigger interval. In batch replay the same aggregate runs per ``b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.config import interval_seconds
 from streamgauge.functions.json import member_double, member_long, strict_json, utf8_text, json_kind
-from streamgauge.functions.time import micros
+from streamgauge.functions.time import MINUTE_US, floor_time, micros
+from streamgauge.operators.ordered import global_row_number, interval_bucket_join
 
 
 def latency_us(created_at: Column | str, sent_at: Column | str) -> Column:
@@ -70,3 +71,48 @@ def dedupe_metric_messages(messages: DataFrame) -> DataFrame:
               .select("value", "_first.*"))
     m = with_metric_value(firsts)
     return m.select("offset", "timestamp", *metric_columns(F.col("_obj")))
+
+
+def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: int) -> DataFrame:
+    """Batches of a consumer that fires every ``interval_us`` from ``origin_us`` and takes at most
+    ``cap`` of the oldest available messages (partition, offset, timestamp, sent_at) per trigger.
+
+    Trigger b fires at origin + interval * (b + 1); a message is available once its timestamp is
+    before that time. The queue follows backlog_b = max(0, backlog_(b-1) + arrivals_b - cap),
+    whose closed form Y_b - min(0, min_(j<=b) Y_j) with Y_b = sum_(j<=b) (arrivals_j - cap) is
+    evaluated with window functions over one row per trigger (a table sized by the time span,
+    not the data). Messages are then matched to batches by their position in the queue, with an
+    equi-join on position buckets rather than a sequential simulation.
+
+    Returns batch_id, batch_end, count, backlog and min/max/avg latency (batch_end - sent_at)."""
+    spark = messages.sparkSession
+    msgs = messages.withColumn(
+        "avail_b", F.greatest(F.lit(0), F.floor((micros("timestamp") - origin_us) / interval_us)).cast("bigint"))
+    arrivals = msgs.groupBy("avail_b").agg(F.count(F.lit(1)).alias("a"))
+    last_b, total = arrivals.agg(F.max("avail_b"), F.sum("a")).first()
+    if total is None:
+        return spark.createDataFrame([], "batch_id long, batch_end timestamp, count long, backlog long, "
+                                         "min_latency double, max_latency double, avg_latency double")
+    n_triggers = int(last_b) + 1 + (int(total) + cap - 1) // cap
+    slots = spark.range(0, n_triggers).withColumnRenamed("id", "b").join(
+        arrivals.withColumnRenamed("avail_b", "b"), "b", "left").fillna(0, ["a"])
+    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    q = (slots.withColumn("S", F.sum("a").over(w))
+         .withColumn("Y", F.sum(F.col("a") - F.lit(cap)).over(w))
+         .withColumn("W", F.col("Y") - F.least(F.lit(0), F.min("Y").over(w)))
+         .withColumn("C", F.col("S") - F.col("W"))
+         .withColumn("C_prev", F.coalesce(F.lag("C").over(Window.orderBy("b")), F.lit(0))))
+    batches = q.where(F.col("C") > F.col("C_prev")).select(
+        "b", F.col("W").alias("backlog"), F.col("C_prev").alias("lo"), (F.col("C") + 1).alias("hi"))
+    ranked = global_row_number(msgs, ["timestamp", "partition", "offset"],
+                               floor_time("timestamp", MINUTE_US), out="rank")
+    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches, "lo", "hi", cap)
+    end_us = F.lit(origin_us) + (F.col("b") + 1) * F.lit(interval_us)
+    lat_us = end_us - micros("sent_at")
+    return (matched.groupBy("b", "backlog")
+            .agg(F.count(F.lit(1)).alias("count"), F.min(lat_us).alias("mn"), F.max(lat_us).alias("mx"),
+                 F.sum(lat_us).alias("sm"), F.count(lat_us).alias("nt"))
+            .select(F.col("b").alias("batch_id"), F.timestamp_micros(end_us).alias("batch_end"),
+                    "count", F.col("backlog").cast("bigint").alias("backlog"),
+                    (F.col("mn") / F.lit(1e6)).alias("min_latency"), (F.col("mx") / F.lit(1e6)).alias("max_latency"),
+                    (F.col("sm").cast("double") / F.col("nt") / F.lit(1e6)).alias("avg_latency")))

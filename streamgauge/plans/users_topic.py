@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgauge.functions.json import USER_FIELDS, extra_keys, member_text
-from streamgauge.functions.time import MINUTE_US, floor_time, micros, seconds_between, utc_hour, utc_minute
+from streamgauge.functions.time import micros, seconds_between, utc_hour, utc_minute
 from streamgauge.operators import decode
 from streamgauge.operators.metrics import batch_metric_aggs
 from streamgauge.operators.ordered import sessions
@@ -290,47 +290,10 @@ def producer_bursts_sessions(spark: SparkSession, tables_dir: str, gap_seconds:
 
 def capped_batch_replay(spark: SparkSession, tables_dir: str, cap: int = 100_000,
                         interval_seconds: float = 2.0) -> DataFrame:
-    """Replay fixed-interval triggers with at most ``cap`` messages per batch, showing how a burst
-    drains as a backlog over later batches.
-
-    Trigger b fires at origin + interval * (b + 1) and takes the oldest available messages in
-    (timestamp, partition, offset) order. The queue follows the recursion
-    backlog_b = max(0, backlog_(b-1) + arrivals_b - cap), whose closed form
-    Y_b - min(0, min_(j<=b) Y_j) with Y_b = sum_(j<=b) (arrivals_j - cap) is evaluated with window
-    functions over one row per trigger. Messages are then matched to batches by their position in
-    the queue, an equi-join on position buckets instead of a sequential simulation."""
+    """Replay fixed-interval triggers with at most ``cap`` messages per batch, showing how a
+    burst drains as a backlog over later batches."""
     from streamgauge.config import REPLAY_ORIGIN_US
-    from streamgauge.operators.ordered import global_row_number, interval_bucket_join
+    from streamgauge.operators.metrics import capped_batches
 
-    step = int(interval_seconds * 1_000_000)
     msgs = decode.send_times(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
-    msgs = msgs.withColumn("avail_b", F.greatest(F.lit(0), F.floor((micros("timestamp") - REPLAY_ORIGIN_US) / step)).cast("bigint"))
-    arrivals = msgs.groupBy("avail_b").agg(F.count(F.lit(1)).alias("a"))
-    last_b, total = arrivals.agg(F.max("avail_b"), F.sum("a")).first()
-    if total is None:
-        return spark.createDataFrame([], "batch_id long, batch_end timestamp, count long, backlog long, "
-                                         "min_latency double, max_latency double, avg_latency double")
-    n_triggers = int(last_b) + 1 + (int(total) + cap - 1) // cap
-    slots = spark.range(0, n_triggers).withColumnRenamed("id", "b").join(
-        arrivals.withColumnRenamed("avail_b", "b"), "b", "left").fillna(0, ["a"])
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    q = (slots.withColumn("S", F.sum("a").over(w))
-         .withColumn("Y", F.sum(F.col("a") - F.lit(cap)).over(w))
-         .withColumn("W", F.col("Y") - F.least(F.lit(0), F.min("Y").over(w)))
-         .withColumn("C", F.col("S") - F.col("W"))
-         .withColumn("C_prev", F.coalesce(F.lag("C").over(Window.orderBy("b")), F.lit(0))))
-    batches = q.where(F.col("C") > F.col("C_prev")).select(
-        "b", F.col("W").alias("backlog"), F.col("C_prev").alias("lo"), (F.col("C") + 1).alias("hi"))
-    ranked = global_row_number(msgs, ["timestamp", "partition", "offset"],
-                               floor_time("timestamp", MINUTE_US), out="rank")
-    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches, "lo", "hi", cap)
-    end_us = F.lit(REPLAY_ORIGIN_US) + (F.col("b") + 1) * F.lit(step)
-    lat_us = end_us - micros("sent_at")
-    return (matched.groupBy("b", "backlog")
-            .agg(F.count(F.lit(1)).alias("count"), F.min(lat_us).alias("mn"), F.max(lat_us).alias("mx"),
-                 F.sum(lat_us).alias("sm"), F.count(lat_us).alias("nt"))
-            .select(F.col("b").alias("batch_id"),
-                    F.timestamp_micros(F.lit(REPLAY_ORIGIN_US) + (F.col("b") + 1) * F.lit(step)).alias("batch_end"),
-                    "count", F.col("backlog").cast("bigint").alias("backlog"),
-                    (F.col("mn") / F.lit(1e6)).alias("min_latency"), (F.col("mx") / F.lit(1e6)).alias("max_latency"),
-                    (F.col("sm").cast("double") / F.col("nt") / F.lit(1e6)).alias("avg_latency")))
+    return capped_batches(msgs, cap, int(interval_seconds * 1_000_000), REPLAY_ORIGIN_US)
