@@ -17,6 +17,7 @@ from streamgauge.functions.json import (
     strict_json, utf8_text,
 )
 from streamgauge.functions.time import micros, replay_batch_end, replay_batch_id, send_time, send_time_from_member
+from streamgauge.operators.settle import settle
 
 USER_COLUMNS = ("name", "age", "email", "password", "city", "sent_at")
 
@@ -24,10 +25,10 @@ USER_COLUMNS = ("name", "age", "email", "password", "city", "sent_at")
 def with_json_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_text`` (UTF-8 text of the value), ``_parsed`` (strict JSON variant), ``_kind`` and
     ``_obj`` (the variant when the value is one JSON object)."""
-    return (df.withColumn("_text", utf8_text(value))
-            .withColumn("_parsed", strict_json(F.col("_text")))
-            .withColumn("_kind", json_kind(F.col("_text"), F.col("_parsed")))
-            .withColumn("_obj", F.when(F.col("_kind") == "object", F.col("_parsed"))))
+    return settle(df.withColumn("_text", utf8_text(value))
+                  .withColumn("_parsed", strict_json(F.col("_text")))
+                  .withColumn("_kind", json_kind(F.col("_text"), F.col("_parsed")))
+                  .withColumn("_obj", F.when(F.col("_kind") == "object", F.col("_parsed"))))
 
 
 def user_columns(obj: Column) -> list[Column]:
@@ -57,7 +58,7 @@ def email_of(messages: DataFrame) -> Column:
 def send_times(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the decoded ``sent_at`` of each message."""
     parsed = with_json_value(messages.select("partition", "offset", "timestamp", "value"))
-    return parsed.select("partition", "offset", "timestamp", send_time(F.col("_obj")).alias("sent_at"))
+    return settle(parsed.select("partition", "offset", "timestamp", send_time(F.col("_obj")).alias("sent_at")))
 
 
 def replay_latency(messages: DataFrame, interval_us: int = 2_000_000) -> DataFrame:
@@ -65,10 +66,10 @@ def replay_latency(messages: DataFrame, interval_us: int = 2_000_000) -> DataFra
     and latency_seconds = created_at - sent_at from whole microseconds (negative kept)."""
     st = send_times(messages)
     b = replay_batch_id(F.col("timestamp"), interval_us)
-    return (st.withColumn("batch_id", b)
-            .withColumn("created_at", replay_batch_end(F.col("batch_id"), interval_us))
-            .withColumn("latency_seconds",
-                        (micros("created_at") - micros("sent_at")) / F.lit(1_000_000.0)))
+    return settle(st.withColumn("batch_id", b)
+                  .withColumn("created_at", replay_batch_end(F.col("batch_id"), interval_us))
+                  .withColumn("latency_seconds",
+                              (micros("created_at") - micros("sent_at")) / F.lit(1_000_000.0)))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.config import BODY_LIMIT_BYTES
 from streamgauge.functions.json import as_json, json_kind, strict_json
+from streamgauge.operators.settle import settle
 
 ARRAY_ERROR = "Data must be an array."
 MALFORMED_ERROR = "Malformed JSON body."
@@ -41,10 +42,10 @@ def check_requests(requests: DataFrame, body_limit: int = BODY_LIMIT_BYTES) -> D
     df = df.withColumn("_parsed", F.when(parse_me, strict_json(F.col("body"))))
     df = df.withColumn("body_kind", json_kind(F.col("body"), F.col("_parsed")))
     df = df.withColumn("accepted", parse_me & F.coalesce(F.col("body_kind") == "array", F.lit(False)))
-    return df.withColumn(
+    return settle(df.withColumn(
         "elements",
         F.when(F.col("accepted"), F.size(F.variant_get("_parsed", "$", "array<variant>")).cast("bigint")),
-    )
+    ))
 
 
 def _last_element() -> Column:

@@ -15,6 +15,7 @@ from streamgauge.config import interval_seconds
 from streamgauge.functions.json import member_double, member_long, strict_json, utf8_text, json_kind
 from streamgauge.functions.time import MINUTE_US, floor_time, micros
 from streamgauge.operators.ordered import global_row_number, interval_bucket_join
+from streamgauge.operators.settle import settle
 
 
 def latency_us(created_at: Column | str, sent_at: Column | str) -> Column:
@@ -40,8 +41,8 @@ def with_metric_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_obj``: the metric value as a variant when it is one strict JSON object."""
     text = utf8_text(value)
     parsed = strict_json(text)
-    return df.withColumn("_text", text).withColumn("_parsed", parsed).withColumn(
-        "_obj", F.when(json_kind(F.col("_text"), F.col("_parsed")) == "object", F.col("_parsed")))
+    return settle(df.withColumn("_text", text).withColumn("_parsed", parsed).withColumn(
+        "_obj", F.when(json_kind(F.col("_text"), F.col("_parsed")) == "object", F.col("_parsed"))))
 
 
 def metric_columns(obj: Column) -> list[Column]:
@@ -58,7 +59,7 @@ def metric_columns(obj: Column) -> list[Column]:
 def parse_metric_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the five typed metric fields of each metric message."""
     m = with_metric_value(messages.select("partition", "offset", "timestamp", "value"))
-    return m.select("partition", "offset", "timestamp", *metric_columns(F.col("_obj")))
+    return settle(m.select("partition", "offset", "timestamp", *metric_columns(F.col("_obj"))))
 
 
 def dedupe_metric_messages(messages: DataFrame) -> DataFrame:
@@ -106,7 +107,10 @@ def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: i
         "b", F.col("W").alias("backlog"), F.col("C_prev").alias("lo"), (F.col("C") + 1).alias("hi"))
     ranked = global_row_number(msgs, ["timestamp", "partition", "offset"],
                                floor_time("timestamp", MINUTE_US), out="rank")
-    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches, "lo", "hi", cap)
+    # Position buckets about as wide as an average batch: each position meets about two listed
+    # batches, and the listed batches number about twice the triggers.
+    bucket = max(1, int(total) // n_triggers)
+    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches, "lo", "hi", bucket)
     end_us = F.lit(origin_us) + (F.col("b") + 1) * F.lit(interval_us)
     lat_us = end_us - micros("sent_at")
     return (matched.groupBy("b", "backlog")

@@ -15,6 +15,7 @@ from streamgauge.config import REQUEST_SIZE
 from streamgauge.functions.json import json_kind, object_keys, strict_json
 from streamgauge.functions.time import wire_timestamp
 from streamgauge.operators.ordered import row_number_within
+from streamgauge.operators.settle import settle
 
 MARKER = "_SUCCESS"
 
@@ -54,9 +55,9 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     'invalid_json'."""
     parsed = lines.withColumn("_parsed", strict_json(F.col(line)))
     kind = json_kind(F.col(line), F.col("_parsed"))
-    return parsed.withColumn(
+    return settle(parsed.withColumn(
         "line_kind",
-        F.when(F.col("_parsed").isNull(), "invalid_json").when(kind == "object", "object").otherwise("not_object"))
+        F.when(F.col("_parsed").isNull(), "invalid_json").when(kind == "object", "object").otherwise("not_object")))
 
 
 def kept_objects(lines: DataFrame) -> DataFrame:

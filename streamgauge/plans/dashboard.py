@@ -11,11 +11,11 @@ from streamgauge.functions.time import floor_time, micros, utc_hour
 from streamgauge.operators import gateway
 from streamgauge.operators.metrics import parse_metric_messages
 from streamgauge.operators.ordered import interval_bucket_join, quiet_gaps, running_sum
-from streamgauge.plans.tables import read_table
+from streamgauge.plans.tables import read_table, spread
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = read_table(spark, tables_dir, "gateway_requests").select("request_id", "received_at", "content_type", "body")
+    r = spread(read_table(spark, tables_dir, "gateway_requests").select("request_id", "received_at", "content_type", "body"))
     return gateway.accepted_counts(r)
 
 

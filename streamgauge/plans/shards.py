@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from streamgauge.config import REQUEST_SIZE
 from streamgauge.operators import shards
-from streamgauge.plans.tables import read_table
+from streamgauge.plans.tables import read_table, spread
 from streamgauge.sources.files import write_table
 
 
@@ -19,7 +19,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shard_lines").select("path", "pos", "line")
+    return spread(read_table(spark, tables_dir, "shard_lines").select("path", "pos", "line"))
 
 
 def read_committed_shard_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ from streamgauge.functions.time import micros, seconds_between, utc_hour, utc_mi
 from streamgauge.operators import decode
 from streamgauge.operators.metrics import batch_metric_aggs
 from streamgauge.operators.ordered import sessions
-from streamgauge.plans.tables import read_table
+from streamgauge.operators.settle import settle
+from streamgauge.plans.tables import read_table, spread
 
 TOPIC = "user_messages"
 
 
 def _messages(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, tables_dir, TOPIC).select(*cols)
+    return spread(read_table(spark, tables_dir, TOPIC).select(*cols))
 
 
 def decode_user_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,11 +147,12 @@ def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("_all") > 0, F.col("messages") / F.col("_all")).otherwise(F.lit(0.0)).alias("share")))
 
 
-def latency_percentiles_by_minute(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles_by_minute(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50/p95/p99 of replayed latency per broker minute.
 
     ``percentile_approx`` keeps a mergeable quantile summary per minute, so a hot minute is
-    combined map-side; ``accuracy`` 10,000 bounds the rank error at 0.01% of the minute's count."""
+    combined map-side; ``accuracy`` 1,000 bounds the rank error at 0.1% of the minute's count,
+    a tenth of the 1% the report allows."""
     lat = decode.replay_latency(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
     return (lat.where(F.col("latency_seconds").isNotNull())
             .groupBy(utc_minute("timestamp").alias("minute"))
@@ -160,8 +162,9 @@ def latency_percentiles_by_minute(spark: SparkSession, tables_dir: str, accuracy
                     F.col("_q")[2].alias("p99")))
 
 
-def latency_quantiles_overall(spark: SparkSession, tables_dir: str, accuracy: int = 100_000) -> DataFrame:
-    """Approximate median and tail quantiles of replayed latency over the whole topic."""
+def latency_quantiles_overall(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and tail quantiles of replayed latency over the whole topic. The rank
+    error is at most 1/``accuracy`` of the count (0.01%), a tenth of the 0.1% allowed."""
     lat = decode.replay_latency(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
     q = (lat.where(F.col("latency_seconds").isNotNull())
          .agg(F.count(F.lit(1)).alias("timed"),
@@ -171,7 +174,7 @@ def latency_quantiles_overall(spark: SparkSession, tables_dir: str, accuracy: in
 
 def _emails(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     m = decode.with_json_value(_messages(spark, tables_dir, "value", *extra))
-    return m.select(*extra, member_text(F.col("_obj"), "email").alias("email"))
+    return settle(m.select(*extra, member_text(F.col("_obj"), "email").alias("email")))
 
 
 def distinct_users_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
