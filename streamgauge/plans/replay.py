@@ -111,3 +111,40 @@ def events_replay_feed(spark: SparkSession, tables_dir: str, keep: int = 20, lin
     order = [F.desc_nulls_last("tick"), F.asc("last_seq")]
     top = recent.orderBy(*order).limit(lines)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "tick", "last_seq")
+
+
+# DuckDB statement of the replay queries above, over the ``events`` table.
+_REPLAY_CTE = """
+WITH replay AS (
+  SELECT event_id AS seq, event_id // 250 AS shard_id, (event_id % 250) // 7 AS request_no,
+         'User_' || event_id AS name, CAST(18 + (event_id * 37 + user_id) % 82 AS INT) AS age,
+         'User_' || event_id || '@example.com' AS email, md5(CAST(event_id AS VARCHAR)) AS password,
+         ['Paris', 'Nice', 'Toulon', 'Lyon'][1 + user_id % 4] AS city,
+         (epoch_us(ts) - 1704067200000000) // 21600 AS sent_us
+  FROM events),
+requests AS (
+  SELECT shard_id, request_no, count(*) AS n, max(sent_us) AS arrived_us, max(seq) AS last_seq
+  FROM replay GROUP BY shard_id, request_no),
+batch_metrics AS (
+  SELECT batch_id, count(*) AS "count", min(latency_us) / 1e6 AS min_latency, max(latency_us) / 1e6 AS max_latency,
+         CAST(sum(latency_us) AS DOUBLE) / count(latency_us) / 1e6 AS avg_latency, count(*) / 2e0 AS throughput
+  FROM (SELECT sent_us // 2000000 AS batch_id, 2000000 - sent_us % 2000000 AS latency_us FROM replay)
+  GROUP BY batch_id)
+"""
+WIRE_REPLAY_SQL = _REPLAY_CTE + "SELECT * FROM replay"
+REPLAY_REQUESTS_SQL = _REPLAY_CTE + "SELECT * FROM requests"
+REPLAY_BATCH_METRICS_SQL = _REPLAY_CTE + "SELECT * FROM batch_metrics"
+REPLAY_BACKLOG_SQL = _REPLAY_CTE + """
+SELECT tick, ingested, stored, greatest(0, ingested - stored) AS lag
+FROM (SELECT tick, CAST(sum(sum(n_in)) OVER (ORDER BY tick) AS BIGINT) AS ingested,
+             CAST(sum(sum(n_out)) OVER (ORDER BY tick) AS BIGINT) AS stored
+      FROM (SELECT arrived_us // 250000 AS tick, n AS n_in, 0 AS n_out FROM requests
+            UNION ALL SELECT (batch_id + 1) * 8, 0, "count" FROM batch_metrics)
+      WHERE tick IS NOT NULL GROUP BY tick)
+"""
+REPLAY_FEED_SQL = _REPLAY_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY tick DESC, last_seq) AS INT) AS position, tick, last_seq
+FROM (SELECT arrived_us // 2000000 AS tick, last_seq FROM requests
+      QUALIFY row_number() OVER (PARTITION BY arrived_us // 2000000 ORDER BY last_seq DESC) <= 20)
+ORDER BY tick DESC, last_seq LIMIT 50
+"""

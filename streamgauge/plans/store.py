@@ -146,3 +146,34 @@ def encode_store_as_messages(spark: SparkSession, tables_dir: str, path: str | N
     written = write_table(enc, None, "store_messages_staged")
     write_json_values(written, path or shared_work_dir(spark, "store_messages"))
     return written
+
+
+# DuckDB statements of some of the jobs above, over the ``stored_users`` table.
+USER_ACTIVITY_SPAN_SQL = """
+SELECT email, count(*) AS documents, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM stored_users WHERE email IS NOT NULL GROUP BY email
+"""
+HOURLY_STORE_LATENCY_SQL = """
+SELECT make_timestamp((epoch_us(created_at) // 3600000000) * 3600000000) AS hour, count(*) AS documents,
+       count(lat) AS timed, min(lat) / 1e6 AS min_latency, CAST(sum(lat) AS DOUBLE) / count(lat) / 1e6 AS avg_latency,
+       max(lat) / 1e6 AS max_latency, count(*) FILTER (WHERE lat > 60000000) AS late
+FROM (SELECT created_at, epoch_us(created_at) - epoch_us(sent_at) AS lat FROM stored_users) GROUP BY 1
+"""
+REDACTED_EXPORT_SQL = """
+SELECT _id, name, age, email, city, sent_at, created_at, (epoch_us(created_at) - epoch_us(sent_at)) / 1e6 AS latency_seconds
+FROM stored_users
+"""
+DEDUPED_USERS_SQL = """
+SELECT _id, name, age, email, password, city, sent_at, created_at FROM stored_users
+WHERE name IS NULL AND age IS NULL AND email IS NULL AND password IS NULL AND city IS NULL AND sent_at IS NULL
+UNION ALL
+SELECT _id, name, age, email, password, city, sent_at, created_at FROM stored_users
+WHERE NOT (name IS NULL AND age IS NULL AND email IS NULL AND password IS NULL AND city IS NULL AND sent_at IS NULL)
+QUALIFY row_number() OVER (PARTITION BY name, age, email, password, city, sent_at ORDER BY created_at, _id) = 1
+"""
+LATEST_USER_STATE_SQL = """
+SELECT email, _id, name, age, password, city, sent_at, created_at, count(*) OVER (PARTITION BY email) AS versions
+FROM stored_users WHERE email IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY created_at DESC, sent_at DESC NULLS LAST, _id DESC) = 1
+"""

@@ -300,3 +300,38 @@ def capped_batch_replay(spark: SparkSession, tables_dir: str, cap: int = 100_000
 
     msgs = decode.send_times(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
     return capped_batches(msgs, cap, int(interval_seconds * 1_000_000), REPLAY_ORIGIN_US)
+
+
+# DuckDB statements of some of the reports above, over the ``user_messages`` table.
+TOPIC_VOLUME_BY_HOUR_SQL = """
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, "partition",
+       count(*) AS messages, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       coalesce(sum(octet_length(value)), 0) AS bytes, coalesce(max(coalesce(octet_length(value), 0)), 0) AS max_value_bytes,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM user_messages GROUP BY 1, 2
+"""
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT "partition", count(*) AS messages, min("timestamp") AS first_timestamp,
+                  max("timestamp") AS last_timestamp FROM user_messages GROUP BY 1)
+SELECT "partition", messages, messages / sum(messages) OVER () AS share, first_timestamp, last_timestamp,
+       messages / (sum(messages) OVER () / count(*) OVER ()) AS skew
+FROM p
+"""
+SLIDING_THROUGHPUT_SQL = """
+WITH s AS (SELECT epoch_us("timestamp") // 2000000 AS slot, count(*) AS n FROM user_messages GROUP BY 1),
+w AS (SELECT slot - k AS wslot, n FROM s CROSS JOIN range(0, 5) AS t(k))
+SELECT make_timestamp(wslot * 2000000) AS window_start, make_timestamp(wslot * 2000000 + 10000000) AS window_end,
+       sum(n) AS messages, sum(n) / 10.0 AS rate_per_second
+FROM w GROUP BY wslot
+"""
+DUPLICATE_MESSAGE_SQL = """
+SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset,
+       count(*) AS copies, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS spread_seconds
+FROM user_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+DEDUPE_USER_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM user_messages WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1
+"""
