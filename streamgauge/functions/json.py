@@ -32,10 +32,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_json(text: Column | str) -> Column:
-    """The text parsed as a variant when it is exactly one strict JSON value, else null."""
+def wrapped_parse(text: Column | str) -> Column:
+    """``"[" + text + "]"`` parsed as a variant (null when it is not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+
+
+def strict_from_wrapped(text: Column | str, wrapped: Column) -> Column:
+    """The strict JSON value of ``text`` given its ``wrapped_parse``: the single element of the
+    wrapping array, or null. ``wrapped`` should be a column computed once (see
+    ``operators.settle.with_strict_json``), since it is referenced more than once here."""
     text = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     second = F.variant_get(wrapped, "$[1]", "variant")
     closes_early = F.when(
@@ -45,6 +51,14 @@ def strict_json(text: Column | str) -> Column:
     return F.when(first.isNotNull() & second.isNull() & ~closes_early, first)
 
 
+def strict_json(text: Column | str) -> Column:
+    """The text parsed as a variant when it is exactly one strict JSON value, else null.
+
+    As a single expression the parse may be evaluated more than once per row; jobs use
+    ``operators.settle.with_strict_json``, which parses once."""
+    return strict_from_wrapped(text, wrapped_parse(text))
+
+
 def json_kind(text: Column | str, parsed: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null' for a strict JSON text whose
     ``strict_json`` is ``parsed``; null when the text is not strict JSON.

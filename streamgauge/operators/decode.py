@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from streamgauge.functions.json import (
     USER_FIELDS, extra_keys, is_json_integer, is_present, json_kind, member, member_int, member_text,
-    strict_json, utf8_text,
+    utf8_text,
 )
 from streamgauge.functions.time import micros, replay_batch_end, replay_batch_id, send_time, send_time_from_member
-from streamgauge.operators.settle import settle
+from streamgauge.operators.settle import settle, with_strict_json
 
 USER_COLUMNS = ("name", "age", "email", "password", "city", "sent_at")
 
@@ -25,8 +25,8 @@ USER_COLUMNS = ("name", "age", "email", "password", "city", "sent_at")
 def with_json_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_text`` (UTF-8 text of the value), ``_parsed`` (strict JSON variant), ``_kind`` and
     ``_obj`` (the variant when the value is one JSON object)."""
-    return settle(df.withColumn("_text", utf8_text(value))
-                  .withColumn("_parsed", strict_json(F.col("_text")))
+    parsed = with_strict_json(df.withColumn("_text", utf8_text(value)), "_text")
+    return settle(parsed
                   .withColumn("_kind", json_kind(F.col("_text"), F.col("_parsed")))
                   .withColumn("_obj", F.when(F.col("_kind") == "object", F.col("_parsed"))))
 

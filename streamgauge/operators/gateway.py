@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import BODY_LIMIT_BYTES
-from streamgauge.functions.json import as_json, json_kind, strict_json
-from streamgauge.operators.settle import settle
+from streamgauge.functions.json import as_json, json_kind
+from streamgauge.operators.settle import settle, with_strict_json
 
 ARRAY_ERROR = "Data must be an array."
 MALFORMED_ERROR = "Malformed JSON body."
@@ -39,7 +39,7 @@ def check_requests(requests: DataFrame, body_limit: int = BODY_LIMIT_BYTES) -> D
           .withColumn("body_bytes", F.octet_length("body").cast("bigint"))
           .withColumn("within_limit", F.coalesce(F.col("body_bytes") <= body_limit, F.lit(False))))
     parse_me = F.col("is_json_media") & F.col("within_limit")
-    df = df.withColumn("_parsed", F.when(parse_me, strict_json(F.col("body"))))
+    df = with_strict_json(df.withColumn("_to_parse", F.when(parse_me, F.col("body"))), "_to_parse").drop("_to_parse")
     df = df.withColumn("body_kind", json_kind(F.col("body"), F.col("_parsed")))
     df = df.withColumn("accepted", parse_me & F.coalesce(F.col("body_kind") == "array", F.lit(False)))
     return settle(df.withColumn(

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.config import interval_seconds
-from streamgauge.functions.json import member_double, member_long, strict_json, utf8_text, json_kind
+from streamgauge.functions.json import json_kind, member_double, member_long, utf8_text
 from streamgauge.functions.time import MINUTE_US, floor_time, micros
 from streamgauge.operators.ordered import global_row_number, interval_bucket_join
-from streamgauge.operators.settle import settle
+from streamgauge.operators.settle import settle, with_strict_json
 
 
 def latency_us(created_at: Column | str, sent_at: Column | str) -> Column:
@@ -39,9 +39,8 @@ def batch_metric_aggs(latency_us_col: Column, interval: str = "2 seconds") -> li
 
 def with_metric_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_obj``: the metric value as a variant when it is one strict JSON object."""
-    text = utf8_text(value)
-    parsed = strict_json(text)
-    return settle(df.withColumn("_text", text).withColumn("_parsed", parsed).withColumn(
+    parsed = with_strict_json(df.withColumn("_text", utf8_text(value)), "_text")
+    return settle(parsed.withColumn(
         "_obj", F.when(json_kind(F.col("_text"), F.col("_parsed")) == "object", F.col("_parsed"))))
 
 

@@ -18,3 +18,12 @@ from pyspark.sql import functions as F
 def settle(df: DataFrame) -> DataFrame:
     """The same rows and columns, with every column computed exactly once per row."""
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def with_strict_json(df: DataFrame, text: str, out: str = "_parsed") -> DataFrame:
+    """Add ``out``: the strict JSON value of the text column ``text`` (see
+    ``functions.json.strict_json``), parsing each text once."""
+    from streamgauge.functions.json import strict_from_wrapped, wrapped_parse
+
+    w = settle(df.withColumn("_wrapped", wrapped_parse(text)))
+    return w.withColumn(out, strict_from_wrapped(F.col(text), F.col("_wrapped"))).drop("_wrapped")

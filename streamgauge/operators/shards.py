@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import REQUEST_SIZE
-from streamgauge.functions.json import json_kind, object_keys, strict_json
+from streamgauge.functions.json import json_kind, object_keys
 from streamgauge.functions.time import wire_timestamp
 from streamgauge.operators.ordered import row_number_within
-from streamgauge.operators.settle import settle
+from streamgauge.operators.settle import settle, with_strict_json
 
 MARKER = "_SUCCESS"
 
@@ -53,7 +53,7 @@ def committed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_parsed`` (strict JSON variant) and ``line_kind``: 'object', 'not_object' or
     'invalid_json'."""
-    parsed = lines.withColumn("_parsed", strict_json(F.col(line)))
+    parsed = with_strict_json(lines, line)
     kind = json_kind(F.col(line), F.col("_parsed"))
     return settle(parsed.withColumn(
         "line_kind",

@@ -1,0 +1,75 @@
+"""Decoding, acceptance and formatting jobs against plain-Python statements of the same rules,
+row by row over the given tables (including the odd rows)."""
+import json
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+import python_reference as ref
+from streamgauge.plans import gateway, metrics_topic, shards, users_topic
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_decode_user_messages(spark, tables):
+    got = {(r.partition, r.offset): tuple(ref.utc_naive(x) for x in r[2:])
+           for r in users_topic.decode_user_messages(spark, tables).collect()}
+    rows = pq.read_table(f"{tables}/user_messages.parquet", columns=["partition", "offset", "value"]).to_pylist()
+    assert len(got) == len(rows)
+    bad = [(r["value"], got[(r["partition"], r["offset"])], ref.decode(r["value"]))
+           for r in rows if got[(r["partition"], r["offset"])] != ref.decode(r["value"])]
+    assert not bad, bad[:3]
+
+
+def _media_ok(ct):
+    return ct is not None and ct.split(";")[0].strip(" \t").lower() == "application/json"
+
+
+def test_gateway_receipts(spark, tables):
+    got = {r.request_id: r for r in gateway.gateway_ingest_requests(spark, tables).collect()}
+    for r in pq.read_table(f"{tables}/gateway_requests.parquet").to_pylist():
+        g = got[r["request_id"]]
+        ok, v = ref.strict(r["body"])
+        if not _media_ok(r["content_type"]):
+            assert (g.status, g.error) == (400, "Data must be an array.")
+        elif len(r["body"].encode()) > 52_428_800:
+            assert g.status == 413
+        elif not ok or not isinstance(v, list):
+            assert g.status == 400 and g["count"] is None
+        else:
+            assert (g.status, g["count"]) == (200, len(v))
+            assert (json.loads(g.sample) if g.sample is not None else None) == (v[-1] if v else None)
+
+
+def test_shard_lines(spark, tables):
+    kept = {(r.path, r.pos): r.n_keys for r in shards.keep_json_objects(spark, tables).collect()}
+    for r in pq.read_table(f"{tables}/shard_lines.parquet").to_pylist():
+        ok, v = ref.strict(r["line"])
+        k = (r["path"], r["pos"])
+        if ok and isinstance(v, dict):
+            assert kept.get(k) == len(v), r["line"]
+        else:
+            assert k not in kept, r["line"]
+
+
+def test_format_gauges(spark, tables):
+    got = {(r.partition, r.offset): r.asDict() for r in metrics_topic.format_gauges(spark, tables).collect()}
+    for r in pq.read_table(f"{tables}/metric_messages.parquet").to_pylist():
+        ok, v = ref.strict(None if r["value"] is None else r["value"].decode())
+        o = v if ok and isinstance(v, dict) else {}
+
+        def num(k):
+            x = o.get(k)
+            return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+        c = o.get("count")
+        c = c if isinstance(c, int) and not isinstance(c, bool) else None
+        g = got[(r["partition"], r["offset"])]
+        assert g["count_text"] == (None if c is None else f"{c:,}")
+        assert g["min_text"] == ref.three_decimals(num("min_latency"))
+        assert g["avg_text"] == ref.three_decimals(num("avg_latency"))
+        assert g["max_text"] == ref.three_decimals(num("max_latency"))
