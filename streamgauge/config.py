@@ -81,5 +81,18 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/streamgauge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate tables (one row per tick, minute or trigger) that several later
+    steps read, and for projections whose computation (JSON decoding) costs more than writing
+    them. Executors lost later re-read the checkpoint instead of recomputing the lineage."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.config import DASHBOARD_TICK, interval_micros
+from streamgauge.config import DASHBOARD_TICK, cut_lineage, interval_micros
 from streamgauge.functions.time import floor_time, micros, utc_hour
 from streamgauge.operators import gateway
 from streamgauge.operators.metrics import parse_metric_messages
@@ -53,8 +53,9 @@ def backlog_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows are numbered by the running count of lag-0 rows; the positive rows that share a number
     form one episode, and the lag-0 row with the next number ends it. Both steps are a
-    distributed running sum and two aggregates, with no window over the whole series."""
-    s = lag_series(spark, tables_dir).withColumn("_zero", (F.col("lag") == 0).cast("bigint"))
+    distributed running sum and two aggregates, with no window over the whole series. The lag
+    series (one row per tick) is checkpointed once, since three steps read it."""
+    s = cut_lineage(lag_series(spark, tables_dir)).withColumn("_zero", (F.col("lag") == 0).cast("bigint"))
     z = running_sum(s, ["tick_start"], utc_hour("tick_start"), ["_zero"], ["zc"])
     pos = (z.where(F.col("lag") > 0).groupBy("zc")
            .agg(F.min("tick_start").alias("start_tick"),

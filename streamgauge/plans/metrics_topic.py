@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamgauge.config import DASHBOARD_TICK, interval_micros
+from streamgauge.config import DASHBOARD_TICK, cut_lineage, interval_micros
 from streamgauge.functions.json import member_double, member_long
 from streamgauge.functions.text import thousands, three_decimals, whole_half_up
 from streamgauge.functions.time import floor_time, utc_hour, utc_minute
@@ -84,11 +84,9 @@ def throughput_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
               F.avg("throughput").alias("mean_throughput"), F.max("throughput").alias("peak_throughput")))
     level = F.when(F.col("_gid") == 0, "minute").when(F.col("_gid") == 1, "hour").otherwise("all")
     period = F.when(F.col("_gid") == 0, F.col("minute")).when(F.col("_gid") == 1, F.col("hour"))
-    out = r.select(level.alias("level"), period.alias("period_start"), "batches",
-                   F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                   "mean_throughput", "peak_throughput")
-    # ROLLUP over an empty input yields no grand total; the 'all' row always exists.
-    return out
+    return r.select(level.alias("level"), period.alias("period_start"), "batches",
+                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                    "mean_throughput", "peak_throughput")
 
 
 def slow_batches_topk(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -126,9 +124,10 @@ def batch_latency_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latency_outlier_batches(spark: SparkSession, tables_dir: str, cutoff: float = 3.5) -> DataFrame:
-    """Batches whose average latency has a modified z-score beyond ``cutoff`` (median/MAD)."""
+    """Batches whose average latency has a modified z-score beyond ``cutoff`` (median/MAD).
+    The candidates are checkpointed once; the two exact medians each read them a few times."""
     c = _distinct_metrics(spark, tables_dir).where(F.col("avg_latency").isNotNull())
-    c = c.select("offset", "timestamp", "count", "avg_latency")
+    c = cut_lineage(c.select("offset", "timestamp", "count", "avg_latency"))
     med = exact_median(c, "avg_latency")
     if med is None:
         return c.select("offset", "timestamp", "count", "avg_latency", F.lit(None).cast("double").alias("score")).limit(0)

@@ -15,6 +15,7 @@ from streamgauge.operators import decode
 from streamgauge.operators.metrics import batch_metric_aggs
 from streamgauge.operators.ordered import sessions
 from streamgauge.operators.settle import settle
+from streamgauge.config import cut_lineage
 from streamgauge.plans.tables import read_table, spread
 
 TOPIC = "user_messages"
@@ -172,6 +173,12 @@ def latency_quantiles_overall(spark: SparkSession, tables_dir: str, accuracy: in
     return q.select("timed", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99", "p999"])])
 
 
+def _all_messages(spark: SparkSession, tables_dir: str):
+    """Number of messages on the topic as a scalar subquery (a count from Parquet metadata
+    and row counts, no decoding)."""
+    return read_table(spark, tables_dir, TOPIC).select(F.count(F.lit(1))).scalar()
+
+
 def _emails(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     m = decode.with_json_value(_messages(spark, tables_dir, "value", *extra))
     return settle(m.select(*extra, member_text(F.col("_obj"), "email").alias("email")))
@@ -198,7 +205,7 @@ def top_users_by_messages(spark: SparkSession, tables_dir: str, k: int = 20) ->
     Counts combine map-side, so a hot key such as a canary user stays cheap; the final top-k is
     a bounded ``TakeOrderedAndProject``."""
     e = _emails(spark, tables_dir)
-    total = e.select(F.count(F.lit(1))).scalar()
+    total = _all_messages(spark, tables_dir)
     counts = e.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.desc("messages"), F.asc("email")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("email"))).cast("int"))
@@ -211,7 +218,7 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str, phi: float = 0.01)
     Counts are exact: per-email partial counts combine map-side before the shuffle, so the cost
     is one aggregate pass and the result is within any allowed error."""
     e = _emails(spark, tables_dir)
-    total = e.select(F.count(F.lit(1))).scalar()
+    total = _all_messages(spark, tables_dir)
     counts = e.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("est_messages"))
     return counts.where(F.col("est_messages") >= F.lit(phi) * total).select("email", "est_messages")
 
@@ -298,7 +305,8 @@ def capped_batch_replay(spark: SparkSession, tables_dir: str, cap: int = 100_000
     from streamgauge.config import REPLAY_ORIGIN_US
     from streamgauge.operators.metrics import capped_batches
 
-    msgs = decode.send_times(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
+    # Decoding costs more than writing the four decoded columns, and three steps read them.
+    msgs = cut_lineage(decode.send_times(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value")))
     return capped_batches(msgs, cap, int(interval_seconds * 1_000_000), REPLAY_ORIGIN_US)
 
 
