@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from streamgauge.config import interval_seconds
 from streamgauge.functions.json import json_kind, member_double, member_long, utf8_text
-from streamgauge.functions.time import MINUTE_US, floor_time, micros
-from streamgauge.operators.ordered import global_row_number, interval_bucket_join
+from streamgauge.functions.time import micros
+from streamgauge.operators.ordered import interval_bucket_join, sorted_positions
 from streamgauge.operators.settle import settle, with_strict_json
 
 
@@ -81,8 +81,9 @@ def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: i
     before that time. The queue follows backlog_b = max(0, backlog_(b-1) + arrivals_b - cap),
     whose closed form Y_b - min(0, min_(j<=b) Y_j) with Y_b = sum_(j<=b) (arrivals_j - cap) is
     evaluated with window functions over one row per trigger (a table sized by the time span,
-    not the data). Messages are then matched to batches by their position in the queue, with an
-    equi-join on position buckets rather than a sequential simulation.
+    not the data). Messages are then matched to batches by their position in the queue (from a
+    range-partitioned sort, balanced even under bursts), with an equi-join on position buckets
+    rather than a sequential simulation.
 
     Returns batch_id, batch_end, count, backlog and min/max/avg latency (batch_end - sent_at)."""
     spark = messages.sparkSession
@@ -104,8 +105,8 @@ def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: i
          .withColumn("C_prev", F.coalesce(F.lag("C").over(Window.orderBy("b")), F.lit(0))))
     batches = q.where(F.col("C") > F.col("C_prev")).select(
         "b", F.col("W").alias("backlog"), F.col("C_prev").alias("lo"), (F.col("C") + 1).alias("hi"))
-    ranked = global_row_number(msgs, ["timestamp", "partition", "offset"],
-                               floor_time("timestamp", MINUTE_US), out="rank")
+    ranked = sorted_positions(msgs.select("timestamp", "partition", "offset", "sent_at"),
+                              ["timestamp", "partition", "offset"], out="rank")
     # Position buckets about as wide as an average batch: each position meets about two listed
     # batches, and the listed batches number about twice the triggers.
     bucket = max(1, int(total) // n_triggers)
