@@ -102,3 +102,39 @@ def start_event_time_counts(messages: DataFrame, out_path: str, checkpoint: str,
     w = (event_time_counts(messages, delay).writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(w, available_now, interval).start()
+
+
+def metrics_stream(metric_messages: DataFrame) -> DataFrame:
+    """The metrics topic stream parsed into typed batch metrics (a narrow projection)."""
+    return parse_metric_messages(metric_messages)
+
+
+def start_tick_counts(requests: DataFrame, out_path: str, checkpoint: str, tick: str = "250 milliseconds",
+                      available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
+    """Accepted requests and records per arrival tick, appended as partial sums per micro-batch.
+
+    A streaming aggregation would keep state for every tick forever; instead each micro-batch
+    appends the sums of its own rows, and readers add the partial sums of a tick (see
+    ``read_tick_counts``). Nothing is dropped for arriving late. Requests repeated in the log
+    are removed first (state keyed by request_id)."""
+    from streamgauge.config import interval_micros
+    from streamgauge.functions.time import floor_time
+
+    step = interval_micros(tick)
+    checked = gateway.check_requests(requests.select("request_id", "received_at", "content_type", "body"))
+    acc = checked.where("accepted").select("request_id", "received_at", "elements").dropDuplicates(["request_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(floor_time("received_at", step).alias("tick_start"))
+         .agg(F.count(F.lit(1)).alias("requests"), F.sum("elements").cast("bigint").alias("records"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}"))
+
+    w = acc.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, interval).start()
+
+
+def read_tick_counts(spark, out_path: str) -> DataFrame:
+    """Tick counts written by ``start_tick_counts``: partial sums added per tick."""
+    return (spark.read.parquet(out_path).groupBy("tick_start")
+            .agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("records").cast("bigint").alias("records")))
