@@ -96,3 +96,13 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         shared_work_dir(spark, "checkpoints")
     return df.checkpoint(eager=True)
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (seen payloads, seen request ids, running aggregates) in RocksDB on
+    executor disks, checkpointed to the query's checkpoint folder, instead of executor memory.
+    Applies to queries started afterwards; a checkpoint keeps the provider it was created with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
