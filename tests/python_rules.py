@@ -1,4 +1,4 @@
-"""Plain-Python statements of the decoding rules, used as brute-force references in tests."""
+"""Plain-Python statements of the decoding rules, used as brute-force checks in tests."""
 import json
 import re
 from datetime import datetime, timedelta, timezone

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-import python_reference as ref
+import python_rules as rules
 from streamgauge.plans import gateway, metrics_topic, shards, users_topic
 
 
@@ -16,12 +16,12 @@ def tables(request, data_dir):
 
 
 def test_decode_user_messages(spark, tables):
-    got = {(r.partition, r.offset): tuple(ref.utc_naive(x) for x in r[2:])
+    got = {(r.partition, r.offset): tuple(rules.utc_naive(x) for x in r[2:])
            for r in users_topic.decode_user_messages(spark, tables).collect()}
     rows = pq.read_table(f"{tables}/user_messages.parquet", columns=["partition", "offset", "value"]).to_pylist()
     assert len(got) == len(rows)
-    bad = [(r["value"], got[(r["partition"], r["offset"])], ref.decode(r["value"]))
-           for r in rows if got[(r["partition"], r["offset"])] != ref.decode(r["value"])]
+    bad = [(r["value"], got[(r["partition"], r["offset"])], rules.decode(r["value"]))
+           for r in rows if got[(r["partition"], r["offset"])] != rules.decode(r["value"])]
     assert not bad, bad[:3]
 
 
@@ -33,7 +33,7 @@ def test_gateway_receipts(spark, tables):
     got = {r.request_id: r for r in gateway.gateway_ingest_requests(spark, tables).collect()}
     for r in pq.read_table(f"{tables}/gateway_requests.parquet").to_pylist():
         g = got[r["request_id"]]
-        ok, v = ref.strict(r["body"])
+        ok, v = rules.strict(r["body"])
         if not _media_ok(r["content_type"]):
             assert (g.status, g.error) == (400, "Data must be an array.")
         elif len(r["body"].encode()) > 52_428_800:
@@ -48,7 +48,7 @@ def test_gateway_receipts(spark, tables):
 def test_shard_lines(spark, tables):
     kept = {(r.path, r.pos): r.n_keys for r in shards.keep_json_objects(spark, tables).collect()}
     for r in pq.read_table(f"{tables}/shard_lines.parquet").to_pylist():
-        ok, v = ref.strict(r["line"])
+        ok, v = rules.strict(r["line"])
         k = (r["path"], r["pos"])
         if ok and isinstance(v, dict):
             assert kept.get(k) == len(v), r["line"]
@@ -59,7 +59,7 @@ def test_shard_lines(spark, tables):
 def test_format_gauges(spark, tables):
     got = {(r.partition, r.offset): r.asDict() for r in metrics_topic.format_gauges(spark, tables).collect()}
     for r in pq.read_table(f"{tables}/metric_messages.parquet").to_pylist():
-        ok, v = ref.strict(None if r["value"] is None else r["value"].decode())
+        ok, v = rules.strict(None if r["value"] is None else r["value"].decode())
         o = v if ok and isinstance(v, dict) else {}
 
         def num(k):
@@ -70,6 +70,6 @@ def test_format_gauges(spark, tables):
         c = c if isinstance(c, int) and not isinstance(c, bool) else None
         g = got[(r["partition"], r["offset"])]
         assert g["count_text"] == (None if c is None else f"{c:,}")
-        assert g["min_text"] == ref.three_decimals(num("min_latency"))
-        assert g["avg_text"] == ref.three_decimals(num("avg_latency"))
-        assert g["max_text"] == ref.three_decimals(num("max_latency"))
+        assert g["min_text"] == rules.three_decimals(num("min_latency"))
+        assert g["avg_text"] == rules.three_decimals(num("avg_latency"))
+        assert g["max_text"] == rules.three_decimals(num("max_latency"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-import python_reference as ref
+import python_rules as rules
 from streamgauge.plans import metrics_topic, users_topic
 
 
@@ -51,8 +51,8 @@ def test_latency_percentiles(spark, tables):
 def _emails(tables):
     out = []
     for r in pq.read_table(f"{tables}/user_messages.parquet", columns=["timestamp", "value"]).to_pylist():
-        ok, v = ref.strict(None if r["value"] is None else r["value"].decode("utf-8", errors="replace"))
-        email = ref.text(v.get("email")) if ok and isinstance(v, dict) else None
+        ok, v = rules.strict(None if r["value"] is None else r["value"].decode("utf-8", errors="replace"))
+        email = rules.text(v.get("email")) if ok and isinstance(v, dict) else None
         out.append((r["timestamp"], email))
     return out
 
@@ -61,7 +61,7 @@ def test_distinct_users_and_heavy_hitters(spark, tables):
     emails = _emails(tables)
     exact = defaultdict(set)
     for ts, e in emails:
-        exact[ref.utc_naive(ts).replace(minute=0, second=0, microsecond=0)].add(e)
+        exact[rules.utc_naive(ts).replace(minute=0, second=0, microsecond=0)].add(e)
     approx = {r.hour: r.users_approx for r in users_topic.approx_distinct_users_hourly(spark, tables).collect()}
     exact_rows = {r.hour: r.users for r in users_topic.distinct_users_hourly(spark, tables).collect()}
     for h, s in exact.items():
@@ -89,7 +89,7 @@ def _distinct_metrics(tables):
             seen[k] = r
     out = []
     for r in seen.values():
-        ok, v = ref.strict(r["value"].decode())
+        ok, v = rules.strict(r["value"].decode())
         o = v if ok and isinstance(v, dict) else {}
         out.append((r["offset"], o))
     return out
