@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.config import REQUEST_SIZE
+from streamgauge.config import REQUEST_SIZE, cut_lineage
 from streamgauge.operators import shards
 from streamgauge.plans.tables import read_table, spread
 from streamgauge.sources.files import write_table
@@ -57,10 +57,12 @@ def dispatch_committed_shards(spark: SparkSession, tables_dir: str, size: int =
     """Committed shard files into gateway requests: bad lines dropped (and written to a rejects
     table), ``sent_at`` stamped with one clock value, records packed per file into arrays."""
     lines = shards.committed_lines(_files(spark, tables_dir), _lines(spark, tables_dir))
-    c = shards.classify_lines(lines)
+    clock_col = F.lit(clock) if clock is not None else F.current_timestamp()
+    # Each line is parsed once; the classified lines feed both the rejects table and the requests.
+    c = cut_lineage(shards.classify_lines(lines).select(
+        "path", "pos", "line", "line_kind",
+        F.when(F.col("line_kind") == "object", shards.stamp_sent_at(F.col("_parsed"), clock_col)).alias("record")))
     write_table(c.where(F.col("line_kind") != "object")
                 .select("path", "pos", "line", F.col("line_kind").alias("reason")), rejects_path, "dispatch_rejects")
-    clock_col = F.lit(clock) if clock is not None else F.current_timestamp()
-    records = (c.where(F.col("line_kind") == "object")
-               .select("path", "pos", shards.stamp_sent_at(F.col("_parsed"), clock_col).alias("record")))
+    records = c.where(F.col("line_kind") == "object").select("path", "pos", "record")
     return shards.pack_requests(records, size)
