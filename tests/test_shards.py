@@ -51,3 +51,47 @@ def test_generator_is_seeded_and_committed_read(spark, scratch):
     assert lines.count() == 200
     os.makedirs(os.path.join(scratch, "gen-1"))
     assert read_committed_shards(spark, os.path.join(scratch, "gen-1")).count() == 0
+
+
+def test_dispatch_then_explode_is_identity(spark, data_dir, scratch):
+    from datetime import datetime
+
+    from streamgauge.operators import gateway
+    from streamgauge.plans import shards as shard_jobs
+
+    d = os.path.join(data_dir, "odd")
+    clock = datetime(2026, 3, 2, 6, 0, 0, 123456)
+    reqs = shard_jobs.dispatch_committed_shards(spark, d, size=500, clock=clock,
+                                                rejects_path=os.path.join(scratch, "rejects"))
+    rows = reqs.collect()
+    assert all(0 < r.n <= 500 for r in rows)
+    by_path = {}
+    for r in rows:
+        by_path.setdefault(r.path, []).append(r)
+    for path, rs in by_path.items():
+        rs.sort(key=lambda r: r.request_no)
+        assert [r.request_no for r in rs] == list(range(len(rs)))
+        assert all(r.n == 500 for r in rs[:-1])
+    # the requests pass the gateway and split back into the committed objects, in order
+    as_requests = reqs.select(F.concat_ws(":", "path", F.col("request_no").cast("string")).alias("request_id"),
+                              F.lit(clock).cast("timestamp").alias("received_at"),
+                              F.lit("application/json").alias("content_type"), "body")
+    exploded = gateway.explode_accepted(as_requests).collect()
+    got = {}
+    for e in exploded:
+        path, no = e.request_id.rsplit(":", 1)
+        got[(path, int(no), e.pos)] = json.loads(e.element)
+    kept = shards.kept_objects(shards.committed_lines(
+        spark.read.parquet(f"{d}/shard_files.parquet"), spark.read.parquet(f"{d}/shard_lines.parquet"))).collect()
+    exp = {}
+    for path in {k.path for k in kept}:
+        objs = sorted((k for k in kept if k.path == path), key=lambda k: k.pos)
+        for i, k in enumerate(objs):
+            rec = json.loads(k.line)
+            rec["sent_at"] = "2026-03-02 06:00:00.123456"
+            exp[(path, i // 500, i % 500)] = rec
+    assert got == exp
+    rejected = spark.read.parquet(os.path.join(scratch, "rejects")).count()
+    committed = shards.committed_lines(spark.read.parquet(f"{d}/shard_files.parquet"),
+                                       spark.read.parquet(f"{d}/shard_lines.parquet")).count()
+    assert rejected + len(kept) == committed
