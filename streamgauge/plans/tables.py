@@ -21,7 +21,9 @@ def spread(df: DataFrame) -> DataFrame:
     splits than the cluster has task slots, its (already pruned) rows are dealt round-robin over
     that many partitions. A large table already has more splits than slots and is left alone,
     so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view of a DataFrame keep the scan as planned
+        return df
+    return df.repartition(slots) if splits < slots else df

@@ -122,3 +122,20 @@ def test_outliers_and_regression(spark, tables):
     assert math.isclose(fit.slope, slope, rel_tol=1e-6, abs_tol=1e-12)
     assert math.isclose(fit.intercept, icpt, rel_tol=1e-6, abs_tol=1e-12)
     assert math.isclose(fit.r2, r2, rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_forecast_and_profiles(spark, data_dir):
+    from streamgauge.plans import gateway
+    d = os.path.join(data_dir, "sf0.01")
+    fc = gateway.ingest_rate_forecast(spark, d).orderBy("minute").collect()
+    assert len(fc) == 60
+    assert all(r.low <= r.forecast_records <= r.high and r.forecast_records >= 0 for r in fc)
+    assert all((b.minute - a.minute).total_seconds() == 60 for a, b in zip(fc, fc[1:]))
+    prof = metrics_topic.batch_profile_clusters(spark, d).collect()
+    distinct = [o for _, o in _distinct_metrics(d)
+                if _num(o, "avg_latency") is not None and _num(o, "max_latency") is not None
+                and isinstance(o.get("count"), int)]
+    assert len(prof) == len(distinct)
+    assert {r.profile for r in prof} <= {"backlog_drain", "late_data", "normal"}
+    biggest = max(prof, key=lambda r: r["count"])
+    assert biggest.profile == "backlog_drain" or len({r.cluster for r in prof}) < 3
