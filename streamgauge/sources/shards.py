@@ -39,13 +39,24 @@ def committed_run_dirs(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_committed_shards(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Lines of a committed run folder's ``part-*`` files: path, pos (byte offset of the line's
-    block, then order within it) and line; an empty frame while the marker is missing."""
+    """Lines of a committed run folder's ``part-*`` files: path, pos (0-based line number in
+    the file) and line; an empty frame while the marker is missing.
+
+    A text scan has no line numbers. Lines are ordered by the start of the file block they
+    were read from, then by their order inside the block's task, and numbered per file with
+    ``row_number_within`` (per file and block, shifted by the earlier blocks), so a very large
+    file is numbered by many tasks. The scan is checkpointed first so that every step sees the
+    same order."""
+    from streamgauge.config import cut_lineage
+    from streamgauge.operators.ordered import row_number_within
+
     if not is_committed(spark, run_dir):
         return spark.createDataFrame([], "path string, pos long, line string")
-    df = spark.read.option("pathGlobFilter", "part-*").text(run_dir)
-    return df.select(F.col("_metadata.file_path").alias("path"),
-                     F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"))
+    scan = cut_lineage(spark.read.option("pathGlobFilter", "part-*").text(run_dir).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    numbered = row_number_within(scan, ["path"], ["_block", "_seq"], F.col("_block"))
+    return numbered.select("path", (F.col("rn") - 1).alias("pos"), "line")
 
 
 def stream_committed_shards(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -47,8 +47,13 @@ def test_generator_is_seeded_and_committed_read(spark, scratch):
     out = os.path.join(scratch, "gen-0")
     generate.write_json_shards(a, out)
     assert is_committed(spark, out)
-    lines = read_committed_shards(spark, out)
-    assert lines.count() == 200
+    lines = read_committed_shards(spark, out).collect()
+    assert len(lines) == 200
+    for path in {r.path for r in lines}:
+        with open(path.replace("file://", "").replace("file:", "")) as fh:
+            expected = fh.read().splitlines()
+        got = sorted((r.pos, r.line) for r in lines if r.path == path)
+        assert got == list(enumerate(expected))
     os.makedirs(os.path.join(scratch, "gen-1"))
     assert read_committed_shards(spark, os.path.join(scratch, "gen-1")).count() == 0
 
@@ -95,3 +100,20 @@ def test_dispatch_then_explode_is_identity(spark, data_dir, scratch):
     committed = shards.committed_lines(spark.read.parquet(f"{d}/shard_files.parquet"),
                                        spark.read.parquet(f"{d}/shard_lines.parquet")).count()
     assert rejected + len(kept) == committed
+
+
+def test_line_numbers_across_file_blocks(spark, scratch):
+    users = generate.generate_users(generate.range_source(spark, 6000, 1), seed=9)
+    out = os.path.join(scratch, "gen-big")
+    generate.write_json_shards(users, out)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")  # split the file into many blocks
+    try:
+        lines = read_committed_shards(spark, out)
+        assert spark.read.text(out).rdd.getNumPartitions() > 3
+        got = sorted((r.pos, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    (part,) = [f for f in os.listdir(out) if f.startswith("part-")]
+    with open(os.path.join(out, part)) as fh:
+        assert got == list(enumerate(fh.read().splitlines()))
