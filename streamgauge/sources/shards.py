@@ -59,20 +59,34 @@ def read_committed_shards(spark: SparkSession, run_dir: str) -> DataFrame:
     return numbered.select("path", (F.col("rn") - 1).alias("pos"), "line")
 
 
-def stream_committed_shards(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines of every committed run folder under ``root``.
-
-    The folders are resolved when the stream is defined; files already read are remembered in
-    the query's checkpoint, so a restarted query reads only files it has not seen."""
-    dirs = committed_run_dirs(spark, root)
-    if not dirs:
-        raise FileNotFoundError(f"no committed run folder under {root}")
+def stream_committed_shards(spark: SparkSession, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines (path, line) of one committed run folder's ``part-*`` files; the
+    query's checkpoint remembers the files already read."""
+    if not is_committed(spark, run_dir):
+        raise FileNotFoundError(f"{run_dir} has no {MARKER} marker")
     r = spark.readStream.option("pathGlobFilter", "part-*")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    streams = [r.text(d).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-               for d in dirs]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+    return r.text(run_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def ingest_committed_runs(spark: SparkSession, root: str, checkpoint_root: str, out_path: str) -> list[str]:
+    """Append the lines of every committed run folder under ``root`` to ``out_path`` (Parquet,
+    partitioned by ``run``), reading each shard file once across reruns.
+
+    Each run folder gets its own file-source stream, checkpoint (``checkpoint_root/<run>``) and
+    sink folder (``out_path/run=<run>``, whose commit log belongs to that stream alone), drained
+    with an ``availableNow`` trigger: a rerun skips files it has read, a folder whose marker
+    appears later is picked up by the next run, and folders without a marker are not touched.
+    Returns the folders visited."""
+    visited = []
+    for run_dir in committed_run_dirs(spark, root):
+        name = run_dir.rstrip("/").rsplit("/", 1)[-1]
+        q = (stream_committed_shards(spark, run_dir).writeStream.format("parquet")
+             .option("path", f"{out_path}/run={name}").option("checkpointLocation", f"{checkpoint_root}/{name}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+        visited.append(run_dir)
+    return visited

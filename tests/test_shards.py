@@ -117,3 +117,19 @@ def test_line_numbers_across_file_blocks(spark, scratch):
     (part,) = [f for f in os.listdir(out) if f.startswith("part-")]
     with open(os.path.join(out, part)) as fh:
         assert got == list(enumerate(fh.read().splitlines()))
+
+
+def test_committed_runs_are_read_once_across_reruns(spark, scratch):
+    from streamgauge.sources.shards import ingest_committed_runs
+    root, ck, out = (os.path.join(scratch, n) for n in ("runs", "ck", "lines"))
+    generate.write_json_shards(generate.generate_users(generate.range_source(spark, 50, 2), seed=1), f"{root}/gen-0")
+    os.makedirs(f"{root}/gen-1/_temporary/0")  # a run still being written: no marker
+    with open(f"{root}/gen-1/_temporary/0/part-00000-x.json", "w") as fh:
+        fh.write('{"name":"not yet"}\n')
+    ingest_committed_runs(spark, root, ck, out)
+    assert spark.read.parquet(out).count() == 50
+    ingest_committed_runs(spark, root, ck, out)
+    assert spark.read.parquet(out).count() == 50
+    generate.write_json_shards(generate.generate_users(generate.range_source(spark, 30, 1), seed=2), f"{root}/gen-2")
+    ingest_committed_runs(spark, root, ck, out)
+    assert spark.read.parquet(out).count() == 80
