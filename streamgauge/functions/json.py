@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 # The fields of a user record, in record order.
 USER_FIELDS = ("name", "age", "email", "password", "city", "sent_at")
-# The fields of a batch metric, in record order.
-METRIC_FIELDS = ("count", "min_latency", "max_latency", "avg_latency", "throughput")
 
 _JSON_WS_HEAD = r"^[ \t\r\n]*(.)"
 

@@ -19,9 +19,6 @@ from streamgauge.functions.json import (
 from streamgauge.functions.time import micros, replay_batch_end, replay_batch_id, send_time, send_time_from_member
 from streamgauge.operators.settle import settle, with_strict_json
 
-USER_COLUMNS = ("name", "age", "email", "password", "city", "sent_at")
-
-
 def with_json_value(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_text`` (UTF-8 text of the value), ``_parsed`` (strict JSON variant), ``_kind`` and
     ``_obj`` (the variant when the value is one JSON object)."""
@@ -50,11 +47,6 @@ def decode_users(messages: DataFrame) -> DataFrame:
     return parsed.select("partition", "offset", *user_columns(F.col("_obj")), status.alias("status"))
 
 
-def email_of(messages: DataFrame) -> Column:
-    """Email text of a message with ``_obj`` (see ``with_json_value``)."""
-    return member_text(F.col("_obj"), "email")
-
-
 def send_times(messages: DataFrame) -> DataFrame:
     """partition, offset, timestamp and the decoded ``sent_at`` of each message."""
     parsed = with_json_value(messages.select("partition", "offset", "timestamp", "value"))

@@ -17,6 +17,7 @@ from streamgauge.operators.ordered import sessions
 from streamgauge.operators.settle import settle
 from streamgauge.config import cut_lineage
 from streamgauge.plans.tables import read_table, spread
+from streamgauge.sources.files import write_table
 
 TOPIC = "user_messages"
 
@@ -45,9 +46,11 @@ def replay_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("batch_id", "batch_end", "count", "min_latency", "max_latency", "avg_latency", "throughput")
 
 
-def undecodable_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot yield a record, with the reason, kept apart from the store."""
-    return decode.quarantine(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
+def undecodable_message_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Messages that cannot yield a record, with the reason, written to a quarantine table kept
+    apart from the store (instead of storing rows of nulls); returns the written table."""
+    q = decode.quarantine(_messages(spark, tables_dir, "partition", "offset", "timestamp", "value"))
+    return write_table(q, path, "message_quarantine")
 
 
 def decode_quality_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
