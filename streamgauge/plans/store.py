@@ -177,3 +177,10 @@ SELECT email, _id, name, age, password, city, sent_at, created_at, count(*) OVER
 FROM stored_users WHERE email IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY email ORDER BY created_at DESC, sent_at DESC NULLS LAST, _id DESC) = 1
 """
+CITY_COUNTS_SQL = """
+WITH raw AS (SELECT city, count(*) AS n FROM stored_users GROUP BY city),
+keyed AS (SELECT lower(trim(city, ' ' || chr(9))) AS city_key, city, n FROM raw)
+SELECT city_key, sum(n) AS documents, count(city) AS spellings,
+       arg_min(city, (-n, city)) FILTER (WHERE city IS NOT NULL) AS canonical
+FROM keyed GROUP BY city_key
+"""

@@ -346,3 +346,12 @@ DEDUPE_USER_MESSAGES_SQL = """
 SELECT "partition", "offset", "timestamp", value FROM user_messages WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1
 """
+BURST_SESSIONS_SQL = """
+WITH t AS (SELECT "timestamp" AS ts, lag("timestamp") OVER (ORDER BY "timestamp") AS prev FROM user_messages),
+s AS (SELECT ts, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 30000000 THEN 1 ELSE 0 END)
+                 OVER (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM t)
+SELECT min(ts) AS session_start, max(ts) AS session_end, count(*) AS messages,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_seconds,
+       count(*) / greatest((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6, 1) AS rate
+FROM s GROUP BY sid
+"""
