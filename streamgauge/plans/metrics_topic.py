@@ -164,3 +164,57 @@ def batch_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 3, see
     return (assigned.join(named, "cluster")
             .select("offset", "timestamp", "count", "avg_latency", "max_latency", "throughput",
                     F.col("cluster").cast("int").alias("cluster"), "profile"))
+
+
+# DuckDB statements of the metric jobs above, over the ``metric_messages`` table. ``parsed``
+# reads each value as a JSON object: count from an integer, the figures from any number.
+_PARSED_CTE = """
+WITH m AS (SELECT "partition", "offset", "timestamp", value, decode(value) AS t FROM metric_messages),
+o AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j FROM m),
+parsed AS (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN json_type(j, '$.count') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.count') AS BIGINT) END AS "count",
+         CASE WHEN json_type(j, '$.min_latency') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.min_latency') AS DOUBLE) END AS min_latency,
+         CASE WHEN json_type(j, '$.max_latency') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.max_latency') AS DOUBLE) END AS max_latency,
+         CASE WHEN json_type(j, '$.avg_latency') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.avg_latency') AS DOUBLE) END AS avg_latency,
+         CASE WHEN json_type(j, '$.throughput') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(j, '$.throughput') AS DOUBLE) END AS throughput
+  FROM o)
+"""
+READ_METRICS_SQL = _PARSED_CTE + """
+SELECT "partition", "offset", "timestamp", "count", min_latency, max_latency, avg_latency, throughput FROM parsed
+"""
+DEDUPE_METRICS_SQL = _PARSED_CTE + """
+SELECT "offset", "timestamp", "count", min_latency, max_latency, avg_latency, throughput FROM parsed
+WHERE value IS NOT NULL QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "offset") = 1
+"""
+SLOW_BATCHES_SQL = _PARSED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY max_latency DESC, "timestamp", "offset") AS INT) AS rank,
+       "offset", "timestamp", "count", max_latency, avg_latency
+FROM parsed WHERE max_latency IS NOT NULL ORDER BY max_latency DESC, "timestamp", "offset" LIMIT 10
+"""
+LATEST_GAUGES_SQL = _PARSED_CTE + """
+SELECT make_timestamp((epoch_us("timestamp") // 250000) * 250000) AS tick_start, "offset",
+       throughput, min_latency, avg_latency, max_latency
+FROM parsed QUALIFY row_number() OVER (PARTITION BY epoch_us("timestamp") // 250000
+                                       ORDER BY "timestamp" DESC, "offset" DESC) = 1
+"""
+TOTAL_STORED_SQL = _PARSED_CTE + """
+SELECT tick_start, stored, CAST(sum(stored) OVER (ORDER BY tick_start) AS BIGINT) AS total_stored
+FROM (SELECT make_timestamp((epoch_us("timestamp") // 250000) * 250000) AS tick_start,
+             CAST(sum(coalesce("count", 0)) AS BIGINT) AS stored
+      FROM parsed GROUP BY 1)
+"""
+THROUGHPUT_ROLLUP_SQL = _PARSED_CTE + """
+SELECT CASE grouping(hour, minute) WHEN 0 THEN 'minute' WHEN 1 THEN 'hour' ELSE 'all' END AS level,
+       CASE grouping(hour, minute) WHEN 0 THEN minute WHEN 1 THEN hour END AS period_start,
+       count(*) AS batches, CAST(coalesce(sum("count"), 0) AS BIGINT) AS records,
+       avg(throughput) AS mean_throughput, max(throughput) AS peak_throughput
+FROM (SELECT *, make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour,
+             make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS minute
+      FROM parsed WHERE "count" IS NOT NULL)
+GROUP BY ROLLUP (hour, minute)
+"""
