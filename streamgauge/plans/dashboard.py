@@ -133,3 +133,44 @@ def conservation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# DuckDB statements of the dashboard jobs above, over ``gateway_requests`` and
+# ``metric_messages`` (parsed as in the metric jobs, accepted as in the gateway jobs).
+def _with_accepted_and_parsed() -> str:
+    from streamgauge.plans.gateway import ACCEPTED_PARTS
+    from streamgauge.plans.metrics_topic import _PARSED_CTE
+
+    return _PARSED_CTE.rstrip() + ",\n" + ACCEPTED_PARTS
+
+
+LAG_SERIES_SQL = _with_accepted_and_parsed() + """
+SELECT tick_start, ingested, stored, greatest(0, ingested - stored) AS lag
+FROM (SELECT tick_start, CAST(sum(sum(n_in)) OVER (ORDER BY tick_start) AS BIGINT) AS ingested,
+             CAST(sum(sum(n_out)) OVER (ORDER BY tick_start) AS BIGINT) AS stored
+      FROM (SELECT make_timestamp((epoch_us(received_at) // 250000) * 250000) AS tick_start, elements AS n_in, 0 AS n_out
+            FROM accepted
+            UNION ALL
+            SELECT make_timestamp((epoch_us("timestamp") // 250000) * 250000), 0, coalesce("count", 0) FROM parsed)
+      GROUP BY tick_start)
+"""
+SNAPSHOT_SQL = _with_accepted_and_parsed() + """
+SELECT greatest((SELECT max(received_at) FROM accepted), max("timestamp")) AS as_of,
+       CAST((SELECT coalesce(sum(elements), 0) FROM accepted) AS BIGINT) AS total_ingested,
+       CAST(coalesce(sum("count"), 0) AS BIGINT) AS total_stored,
+       CAST(greatest(0, (SELECT coalesce(sum(elements), 0) FROM accepted) - coalesce(sum("count"), 0)) AS BIGINT) AS lag,
+       arg_max(throughput, ("timestamp", "offset")) AS throughput,
+       arg_max(min_latency, ("timestamp", "offset")) AS min_latency,
+       arg_max(avg_latency, ("timestamp", "offset")) AS avg_latency,
+       arg_max(max_latency, ("timestamp", "offset")) AS max_latency
+FROM parsed
+"""
+OUTAGE_GAPS_SQL = _with_accepted_and_parsed() + """,
+gaps AS (SELECT prev AS gap_start, "timestamp" AS gap_end
+         FROM (SELECT "timestamp", lag("timestamp") OVER (ORDER BY "timestamp", "offset") AS prev FROM parsed)
+         WHERE epoch_us("timestamp") - epoch_us(prev) > 10000000)
+SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds,
+       count(a.request_id) AS requests, CAST(coalesce(sum(a.elements), 0) AS BIGINT) AS records
+FROM gaps LEFT JOIN accepted a ON a.received_at > gaps.gap_start AND a.received_at < gaps.gap_end
+GROUP BY gap_start, gap_end
+"""
