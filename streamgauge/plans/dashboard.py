@@ -144,16 +144,18 @@ def _with_accepted_and_parsed() -> str:
     return _PARSED_CTE.rstrip() + ",\n" + ACCEPTED_PARTS
 
 
-LAG_SERIES_SQL = _with_accepted_and_parsed() + """
-SELECT tick_start, ingested, stored, greatest(0, ingested - stored) AS lag
-FROM (SELECT tick_start, CAST(sum(sum(n_in)) OVER (ORDER BY tick_start) AS BIGINT) AS ingested,
-             CAST(sum(sum(n_out)) OVER (ORDER BY tick_start) AS BIGINT) AS stored
-      FROM (SELECT make_timestamp((epoch_us(received_at) // 250000) * 250000) AS tick_start, elements AS n_in, 0 AS n_out
-            FROM accepted
-            UNION ALL
-            SELECT make_timestamp((epoch_us("timestamp") // 250000) * 250000), 0, coalesce("count", 0) FROM parsed)
-      GROUP BY tick_start)
+_SERIES_PART = """,
+series AS (
+  SELECT tick_start, ingested, stored, greatest(0, ingested - stored) AS lag
+  FROM (SELECT tick_start, CAST(sum(sum(n_in)) OVER (ORDER BY tick_start) AS BIGINT) AS ingested,
+               CAST(sum(sum(n_out)) OVER (ORDER BY tick_start) AS BIGINT) AS stored
+        FROM (SELECT make_timestamp((epoch_us(received_at) // 250000) * 250000) AS tick_start, elements AS n_in, 0 AS n_out
+              FROM accepted
+              UNION ALL
+              SELECT make_timestamp((epoch_us("timestamp") // 250000) * 250000), 0, coalesce("count", 0) FROM parsed)
+        GROUP BY tick_start))
 """
+LAG_SERIES_SQL = _with_accepted_and_parsed().rstrip() + _SERIES_PART + "SELECT * FROM series"
 SNAPSHOT_SQL = _with_accepted_and_parsed() + """
 SELECT greatest((SELECT max(received_at) FROM accepted), max("timestamp")) AS as_of,
        CAST((SELECT coalesce(sum(elements), 0) FROM accepted) AS BIGINT) AS total_ingested,
@@ -174,3 +176,24 @@ SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS ga
 FROM gaps LEFT JOIN accepted a ON a.received_at > gaps.gap_start AND a.received_at < gaps.gap_end
 GROUP BY gap_start, gap_end
 """
+EPISODES_SQL = _with_accepted_and_parsed().rstrip() + _SERIES_PART + """,
+numbered AS (SELECT *, sum(CASE WHEN lag = 0 THEN 1 ELSE 0 END) OVER (ORDER BY tick_start) AS zc FROM series),
+episodes AS (SELECT zc, min(tick_start) AS start_tick, max(lag) AS peak_lag,
+                    arg_min(tick_start, (-lag, tick_start)) AS peak_tick
+             FROM numbered WHERE lag > 0 GROUP BY zc),
+ends AS (SELECT zc - 1 AS zc, tick_start AS end_tick FROM numbered WHERE lag = 0)
+SELECT start_tick, end_tick, CAST(peak_lag AS BIGINT) AS peak_lag, peak_tick,
+       (epoch_us(end_tick) - epoch_us(start_tick)) / 1e6 AS duration_seconds
+FROM episodes LEFT JOIN ends USING (zc)
+"""
+CONSERVATION_SQL = _with_accepted_and_parsed() + """
+SELECT hour, CAST(sum(a) AS BIGINT) AS accepted_records, CAST(sum(t) AS BIGINT) AS topic_messages,
+       CAST(sum(s) AS BIGINT) AS stored_documents, CAST(sum(r) AS BIGINT) AS reported_stored,
+       CAST(sum(a) - sum(s) AS BIGINT) AS gap
+FROM (SELECT make_timestamp((epoch_us(received_at) // 3600000000) * 3600000000) AS hour, elements AS a, 0 AS t, 0 AS s, 0 AS r FROM accepted
+      UNION ALL SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000), 0, 1, 0, 0 FROM user_messages
+      UNION ALL SELECT make_timestamp((epoch_us(created_at) // 3600000000) * 3600000000), 0, 0, 1, 0 FROM stored_users
+      UNION ALL SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000), 0, 0, 0, "count" FROM parsed
+                WHERE "count" IS NOT NULL)
+GROUP BY hour HAVING sum(a) <> 0 OR sum(t) <> 0 OR sum(s) <> 0 OR sum(r) <> 0
+"""

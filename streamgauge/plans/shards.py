@@ -66,3 +66,33 @@ def dispatch_committed_shards(spark: SparkSession, tables_dir: str, size: int =
                 .select("path", "pos", "line", F.col("line_kind").alias("reason")), rejects_path, "dispatch_rejects")
     records = c.where(F.col("line_kind") == "object").select("path", "pos", "record")
     return shards.pack_requests(records, size)
+
+
+# DuckDB statements of the shard jobs above, over ``shard_files`` and ``shard_lines``. A line
+# is one JSON value when DuckDB's JSON reader accepts the whole text.
+_FILES_CTE = """
+WITH f AS (SELECT path, length, regexp_extract(path, '^(.*)/[^/]*$', 1) AS dir,
+                  regexp_extract(path, '([^/]*)$', 1) AS name FROM shard_files),
+marked AS (SELECT DISTINCT dir FROM f WHERE name = '_SUCCESS'),
+data AS (SELECT f.path, f.length, m.dir IS NOT NULL AS committed FROM f LEFT JOIN marked m USING (dir)
+         WHERE f.name LIKE 'part-%' AND f.name NOT LIKE '%.crc'),
+lines AS (SELECT path, pos, line, CASE WHEN NOT json_valid(line) OR trim(line, ' ' || chr(9) || chr(10) || chr(13)) = ''
+                                        THEN 'invalid_json'
+                                        WHEN json_type(line::JSON) = 'OBJECT' THEN 'object' ELSE 'not_object' END AS kind
+          FROM shard_lines)
+"""
+COMMITTED_LINES_SQL = _FILES_CTE + """
+SELECT l.path, l.pos, l.line FROM lines l JOIN data d USING (path) WHERE d.committed
+"""
+KEEP_OBJECTS_SQL = _FILES_CTE + """
+SELECT path, pos, line, CAST(len(list_distinct(json_keys(line::JSON))) AS INT) AS n_keys FROM lines WHERE kind = 'object'
+"""
+BAD_LINES_SQL = _FILES_CTE + """
+SELECT path, pos, line, kind AS reason FROM lines WHERE kind <> 'object'
+"""
+REJECT_SUMMARY_SQL = _FILES_CTE + """
+SELECT d.path, d.committed, d.length AS bytes, count(l.path) AS lines,
+       count(*) FILTER (WHERE l.kind = 'object') AS kept, count(*) FILTER (WHERE l.kind = 'invalid_json') AS invalid_json,
+       count(*) FILTER (WHERE l.kind = 'not_object') AS not_object
+FROM data d LEFT JOIN lines l USING (path) GROUP BY d.path, d.committed, d.length
+"""
