@@ -355,3 +355,76 @@ SELECT min(ts) AS session_start, max(ts) AS session_end, count(*) AS messages,
        count(*) / greatest((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6, 1) AS rate
 FROM s GROUP BY sid
 """
+
+
+# DuckDB statements of the send-time reports above. ``msgs`` decodes each value as a JSON
+# object and its send time: plain UTC text with 0 to 6 fraction digits, ISO-8601 with an
+# offset, or a number of epoch seconds.
+_SEND_TIMES_CTE = r"""
+WITH raw AS (SELECT "partition", "offset", "timestamp", value,
+                    CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS t
+             FROM user_messages),
+obj AS (SELECT *, CASE WHEN t IS NOT NULL AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j FROM raw),
+st AS (SELECT *, json_type(j, '$.sent_at') AS sty, j ->> '$.sent_at' AS s FROM obj),
+msgs AS (
+  SELECT "partition", "offset", "timestamp", j, email_j,
+         CASE
+           WHEN sty = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN try_strptime(left(s, 19), '%Y-%m-%d %H:%M:%S')
+                  + to_microseconds(CAST(rpad(coalesce(nullif(regexp_extract(s, '\.(\d+)$', 1), ''), '0'), 6, '0') AS BIGINT))
+           WHEN sty = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+             THEN try_strptime(left(s, 19), '%Y-%m-%dT%H:%M:%S')
+                  + to_microseconds(CAST(left(rpad(coalesce(nullif(regexp_extract(s, 'T[^.]*\.(\d+)', 1), ''), '0'), 9, '0'), 6) AS BIGINT))
+                  - CASE WHEN s LIKE '%Z' THEN INTERVAL 0 MINUTE
+                         ELSE (CASE WHEN substr(s, -6, 1) = '-' THEN -1 ELSE 1 END)
+                              * (to_minutes(CAST(substr(s, -5, 2) AS INT) * 60 + CAST(substr(s, -2, 2) AS INT))) END
+           WHEN sty IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN make_timestamp(CAST(round(CAST(j ->> '$.sent_at' AS DOUBLE) * 1000000) AS BIGINT))
+         END AS sent_at
+  FROM (SELECT *, j ->> '$.email' AS email_j FROM st))
+"""
+MESSAGE_LATENCY_SQL = _SEND_TIMES_CTE + """
+SELECT "partition", "offset", batch_id, created_at, sent_at,
+       (epoch_us(created_at) - epoch_us(sent_at)) / 1e6 AS latency_seconds
+FROM (SELECT *, CAST(floor((epoch_us("timestamp") - 1772409600000000) / 2000000) AS BIGINT) AS batch_id,
+             make_timestamp(CAST(1772409600000000 + (floor((epoch_us("timestamp") - 1772409600000000) / 2000000) + 1) * 2000000 AS BIGINT)) AS created_at
+      FROM msgs)
+"""
+CLOCK_SKEW_SQL = _SEND_TIMES_CTE + """
+SELECT "partition", "offset", "timestamp", sent_at, (epoch_us(sent_at) - epoch_us("timestamp")) / 1e6 AS skew_seconds
+FROM msgs WHERE epoch_us(sent_at) > epoch_us("timestamp")
+"""
+LATE_MESSAGES_SQL = _SEND_TIMES_CTE + """
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, count(*) AS messages,
+       count(delay) AS timed, count(*) FILTER (WHERE delay > 60) AS late,
+       CASE WHEN count(delay) > 0 THEN count(*) FILTER (WHERE delay > 60) / count(delay) END AS late_share,
+       max(delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us("timestamp") - epoch_us(sent_at)) / 1e6 AS delay FROM msgs) GROUP BY 1
+"""
+DISTINCT_USERS_SQL = _SEND_TIMES_CTE + """
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, count(*) AS messages,
+       count(DISTINCT email_j) AS users
+FROM msgs GROUP BY 1
+"""
+_LATENCY_PART = """,
+lat AS (SELECT "partition", "offset", "timestamp", sent_at,
+               CAST(floor((epoch_us("timestamp") - 1772409600000000) / 2000000) AS BIGINT) AS batch_id,
+               make_timestamp(CAST(1772409600000000 + (floor((epoch_us("timestamp") - 1772409600000000) / 2000000) + 1)
+                                   * 2000000 AS BIGINT)) AS created_at
+        FROM msgs)
+"""
+REPLAY_BATCH_METRICS_SQL = _SEND_TIMES_CTE.rstrip() + _LATENCY_PART + """
+SELECT batch_id, max(created_at) AS batch_end, count(*) AS "count", min(l) / 1e6 AS min_latency,
+       max(l) / 1e6 AS max_latency, CAST(sum(l) AS DOUBLE) / count(l) / 1e6 AS avg_latency, count(*) / 2.0 AS throughput
+FROM (SELECT batch_id, created_at, epoch_us(created_at) - epoch_us(sent_at) AS l FROM lat) GROUP BY batch_id
+"""
+LATENCY_HISTOGRAM_SQL = _SEND_TIMES_CTE.rstrip() + _LATENCY_PART + """,
+b AS (SELECT CASE WHEN x IS NULL THEN 'none' WHEN x < 0 THEN 'negative' WHEN x < 0.5 THEN '0-0.5'
+                  WHEN x < 1 THEN '0.5-1' WHEN x < 2 THEN '1-2' WHEN x < 5 THEN '2-5' WHEN x < 60 THEN '5-60'
+                  WHEN x < 3600 THEN '60-3600' ELSE '3600+' END AS bucket
+      FROM (SELECT (epoch_us(created_at) - epoch_us(sent_at)) / 1e6 AS x FROM lat)),
+names AS (SELECT * FROM (VALUES ('negative'), ('0-0.5'), ('0.5-1'), ('1-2'), ('2-5'), ('5-60'), ('60-3600'),
+                                ('3600+'), ('none')) AS v(bucket))
+SELECT names.bucket, count(b.bucket) AS messages, count(b.bucket) / (SELECT count(*) FROM b) AS share
+FROM names LEFT JOIN b ON b.bucket = names.bucket GROUP BY names.bucket
+"""
