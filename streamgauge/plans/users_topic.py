@@ -428,3 +428,39 @@ names AS (SELECT * FROM (VALUES ('negative'), ('0-0.5'), ('0.5-1'), ('1-2'), ('2
 SELECT names.bucket, count(b.bucket) AS messages, count(b.bucket) / (SELECT count(*) FROM b) AS share
 FROM names LEFT JOIN b ON b.bucket = names.bucket GROUP BY names.bucket
 """
+QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT "partition", "offset", "timestamp", value,
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN octet_length(value) = 0 THEN 'empty'
+              WHEN NOT json_valid(decode(value)) OR trim(decode(value), ' ' || chr(9) || chr(10) || chr(13)) = ''
+                THEN 'invalid_json'
+              WHEN json_type(decode(value)::JSON) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM user_messages)
+WHERE reason IS NOT NULL
+"""
+TOP_USERS_SQL = _SEND_TIMES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, email) AS INT) AS rank, email, messages,
+       messages / (SELECT count(*) FROM user_messages) AS share
+FROM (SELECT email_j AS email, count(*) AS messages FROM msgs WHERE email_j IS NOT NULL GROUP BY 1)
+ORDER BY messages DESC, email LIMIT 20
+"""
+HEAVY_HITTERS_SQL = _SEND_TIMES_CTE + """
+SELECT email_j AS email, count(*) AS est_messages FROM msgs WHERE email_j IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM user_messages)
+"""
+SCHEMA_DRIFT_SQL = _SEND_TIMES_CTE + """
+SELECT field, count(*) AS messages, min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT DISTINCT "partition", "offset", "timestamp" AS ts, unnest(json_keys(j)) AS field FROM msgs WHERE j IS NOT NULL)
+WHERE field NOT IN ('name', 'age', 'email', 'password', 'city', 'sent_at')
+GROUP BY field
+"""
+DECODE_QUALITY_SQL = _SEND_TIMES_CTE + """
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE j IS NULL) AS undecodable,
+       count(*) FILTER (WHERE j IS NOT NULL AND sent_at IS NULL) AS no_sent_at,
+       count(*) FILTER (WHERE j IS NOT NULL AND json_type(j, '$.age') NOT IN ('NULL', 'BIGINT', 'UBIGINT')) AS bad_age,
+       count(*) FILTER (WHERE j IS NOT NULL AND len(list_filter(json_keys(j),
+             lambda k: k NOT IN ('name', 'age', 'email', 'password', 'city', 'sent_at'))) > 0) AS extra_fields
+FROM msgs GROUP BY 1
+"""
