@@ -218,3 +218,28 @@ FROM (SELECT *, make_timestamp((epoch_us("timestamp") // 3600000000) * 360000000
       FROM parsed WHERE "count" IS NOT NULL)
 GROUP BY ROLLUP (hour, minute)
 """
+REGRESSION_SQL = _PARSED_CTE + """,
+d AS (SELECT x, y FROM (
+        SELECT CASE WHEN json_type(j, '$.count') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.count') AS DOUBLE) END AS x,
+               avg_latency AS y
+        FROM (SELECT * FROM parsed p JOIN (SELECT "offset" AS o2, j FROM o) q ON p."offset" = q.o2
+              WHERE p.value IS NOT NULL QUALIFY row_number() OVER (PARTITION BY p.value ORDER BY p."timestamp", p."offset") = 1))
+      WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) * corr(x, y) END AS r2
+FROM d
+"""
+OUTLIERS_SQL = _PARSED_CTE + """,
+c AS (SELECT "offset", "timestamp", "count", avg_latency FROM parsed WHERE value IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "offset") = 1),
+cand AS (SELECT * FROM c WHERE avg_latency IS NOT NULL),
+center AS (SELECT median(avg_latency) AS med FROM cand),
+spread AS (SELECT median(abs(avg_latency - (SELECT med FROM center))) AS mad FROM cand)
+SELECT "offset", "timestamp", "count", avg_latency,
+       0.6745 * (avg_latency - (SELECT med FROM center)) / (SELECT mad FROM spread) AS score
+FROM cand
+WHERE (SELECT mad FROM spread) > 0
+  AND abs(0.6745 * (avg_latency - (SELECT med FROM center)) / (SELECT mad FROM spread)) > 3.5
+"""

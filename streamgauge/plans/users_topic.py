@@ -464,3 +464,17 @@ SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS hou
              lambda k: k NOT IN ('name', 'age', 'email', 'password', 'city', 'sent_at'))) > 0) AS extra_fields
 FROM msgs GROUP BY 1
 """
+TYPE_MISMATCH_SQL = _SEND_TIMES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field,
+       count(*) FILTER (WHERE json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL') AS present,
+       count(*) FILTER (WHERE json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL' AND {bad}) AS mismatched,
+       CASE WHEN count(*) FILTER (WHERE json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL') > 0
+            THEN count(*) FILTER (WHERE json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL' AND {bad})
+                 / count(*) FILTER (WHERE json_type(j, '$.{f}') IS NOT NULL AND json_type(j, '$.{f}') <> 'NULL') END AS share
+FROM msgs WHERE j IS NOT NULL"""
+    for f, bad in (
+        ("name", "false"),
+        ("age", "(json_type(j, '$.age') NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(j ->> '$.age' AS INTEGER) IS NULL)"),
+        ("email", "false"), ("password", "false"), ("city", "false"),
+        ("sent_at", "sent_at IS NULL"),
+    ))
