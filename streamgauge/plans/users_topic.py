@@ -357,31 +357,44 @@ FROM s GROUP BY sid
 """
 
 
-# DuckDB statements of the send-time reports above. ``msgs`` decodes each value as a JSON
-# object and its send time: plain UTC text with 0 to 6 fraction digits, ISO-8601 with an
-# offset, or a number of epoch seconds.
-_SEND_TIMES_CTE = r"""
+# DuckDB statement of the send-time rule: plain UTC text with 0 to 6 fraction digits, ISO-8601
+# with an offset, or a number of epoch seconds.
+def send_time_sql(json_expr: str) -> str:
+    """DuckDB expression of the send-time rule for the ``sent_at`` member of ``json_expr``."""
+    ty = f"json_type({json_expr}, '$.sent_at')"
+    s = f"({json_expr} ->> '$.sent_at')"
+    return rf"""CASE
+           WHEN {ty} = 'VARCHAR' AND regexp_full_match({s}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?')
+             THEN try_strptime(left({s}, 19), '%Y-%m-%d %H:%M:%S')
+                  + to_microseconds(CAST(rpad(coalesce(nullif(regexp_extract({s}, '\.(\d+)$', 1), ''), '0'), 6, '0') AS BIGINT))
+           WHEN {ty} = 'VARCHAR'
+                AND regexp_full_match({s}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})')
+             THEN try_strptime(left({s}, 19), '%Y-%m-%dT%H:%M:%S')
+                  + to_microseconds(CAST(left(rpad(coalesce(nullif(regexp_extract({s}, 'T[^.]*\.(\d+)', 1), ''), '0'), 9, '0'), 6) AS BIGINT))
+                  - CASE WHEN {s} LIKE '%Z' THEN INTERVAL 0 MINUTE
+                         ELSE (CASE WHEN substr({s}, -6, 1) = '-' THEN -1 ELSE 1 END)
+                              * (to_minutes(CAST(substr({s}, -5, 2) AS INT) * 60 + CAST(substr({s}, -2, 2) AS INT))) END
+           WHEN {ty} IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN make_timestamp(CAST(round(CAST({s} AS DOUBLE) * 1000000) AS BIGINT))
+         END"""
+
+
+# DuckDB statements of the topic reports above. ``msgs`` decodes each value as a JSON object
+# and its send time (``send_time_sql``).
+_SEND_TIMES_CTE = f"""
 WITH raw AS (SELECT "partition", "offset", "timestamp", value,
                     CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS t
              FROM user_messages),
 obj AS (SELECT *, CASE WHEN t IS NOT NULL AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j FROM raw),
-st AS (SELECT *, json_type(j, '$.sent_at') AS sty, j ->> '$.sent_at' AS s FROM obj),
-msgs AS (
-  SELECT "partition", "offset", "timestamp", j, email_j,
-         CASE
-           WHEN sty = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
-             THEN try_strptime(left(s, 19), '%Y-%m-%d %H:%M:%S')
-                  + to_microseconds(CAST(rpad(coalesce(nullif(regexp_extract(s, '\.(\d+)$', 1), ''), '0'), 6, '0') AS BIGINT))
-           WHEN sty = 'VARCHAR' AND regexp_full_match(s, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
-             THEN try_strptime(left(s, 19), '%Y-%m-%dT%H:%M:%S')
-                  + to_microseconds(CAST(left(rpad(coalesce(nullif(regexp_extract(s, 'T[^.]*\.(\d+)', 1), ''), '0'), 9, '0'), 6) AS BIGINT))
-                  - CASE WHEN s LIKE '%Z' THEN INTERVAL 0 MINUTE
-                         ELSE (CASE WHEN substr(s, -6, 1) = '-' THEN -1 ELSE 1 END)
-                              * (to_minutes(CAST(substr(s, -5, 2) AS INT) * 60 + CAST(substr(s, -2, 2) AS INT))) END
-           WHEN sty IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-             THEN make_timestamp(CAST(round(CAST(j ->> '$.sent_at' AS DOUBLE) * 1000000) AS BIGINT))
-         END AS sent_at
-  FROM (SELECT *, j ->> '$.email' AS email_j FROM st))
+msgs AS (SELECT "partition", "offset", "timestamp", j, j ->> '$.email' AS email_j, {send_time_sql("j")} AS sent_at
+         FROM obj)
+"""
+DECODE_USERS_SQL = _SEND_TIMES_CTE + """
+SELECT "partition", "offset", j ->> '$.name' AS name,
+       CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.age' AS INTEGER) END AS age,
+       j ->> '$.email' AS email, j ->> '$.password' AS password, j ->> '$.city' AS city, sent_at,
+       CASE WHEN j IS NULL THEN 'undecodable' ELSE 'ok' END AS status
+FROM msgs
 """
 MESSAGE_LATENCY_SQL = _SEND_TIMES_CTE + """
 SELECT "partition", "offset", batch_id, created_at, sent_at,
