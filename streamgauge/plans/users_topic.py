@@ -491,3 +491,25 @@ FROM msgs WHERE j IS NOT NULL"""
         ("email", "false"), ("password", "false"), ("city", "false"),
         ("sent_at", "sent_at IS NULL"),
     ))
+CAPPED_REPLAY_SQL = _SEND_TIMES_CTE.replace("WITH raw AS", "WITH RECURSIVE raw AS", 1).rstrip() + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY "timestamp", "partition", "offset") AS rk,
+                  CAST(greatest(0, floor((epoch_us("timestamp") - 1772409600000000) / 2000000)) AS BIGINT) AS avail_b
+           FROM msgs),
+arr AS (SELECT avail_b AS b, count(*) AS a FROM ranked GROUP BY 1),
+slots AS (SELECT s.b, coalesce(arr.a, 0) AS a
+          FROM range(0, (SELECT CAST(max(b) + 1 + (sum(a) + 99999) // 100000 AS BIGINT) FROM arr)) AS s(b)
+          LEFT JOIN arr USING (b)),
+q AS (SELECT b, a, least(a, 100000) AS taken, a - least(a, 100000) AS w FROM slots WHERE b = 0
+      UNION ALL
+      SELECT s.b, s.a, least(q.w + s.a, 100000), q.w + s.a - least(q.w + s.a, 100000)
+      FROM q JOIN slots s ON s.b = q.b + 1),
+cum AS (SELECT b, taken, w, sum(taken) OVER (ORDER BY b) AS c FROM q),
+batches AS (SELECT b, w AS backlog, c - taken AS lo, c AS hi,
+                   make_timestamp(CAST(1772409600000000 + (b + 1) * 2000000 AS BIGINT)) AS batch_end
+            FROM cum WHERE taken > 0)
+SELECT b AS batch_id, batch_end, count(*) AS "count", CAST(backlog AS BIGINT) AS backlog,
+       min(l) / 1e6 AS min_latency, max(l) / 1e6 AS max_latency, CAST(sum(l) AS DOUBLE) / count(l) / 1e6 AS avg_latency
+FROM (SELECT bt.b, bt.batch_end, bt.backlog, epoch_us(bt.batch_end) - epoch_us(r.sent_at) AS l
+      FROM batches bt JOIN ranked r ON r.rk > bt.lo AND r.rk <= bt.hi)
+GROUP BY b, batch_end, backlog
+"""
