@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgauge.config import interval_seconds
+from streamgauge.config import cut_lineage, interval_seconds
 from streamgauge.functions.json import json_kind, member_double, member_long, utf8_text
 from streamgauge.functions.time import micros
 from streamgauge.operators.ordered import interval_bucket_join, sorted_positions
@@ -78,39 +78,59 @@ def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: i
     ``cap`` of the oldest available messages (partition, offset, timestamp, sent_at) per trigger.
 
     Trigger b fires at origin + interval * (b + 1); a message is available once its timestamp is
-    before that time. The queue follows backlog_b = max(0, backlog_(b-1) + arrivals_b - cap),
-    whose closed form Y_b - min(0, min_(j<=b) Y_j) with Y_b = sum_(j<=b) (arrivals_j - cap) is
-    evaluated with window functions over one row per trigger (a table sized by the time span,
-    not the data). Messages are then matched to batches by their position in the queue (from a
-    range-partitioned sort, balanced even under bursts), with an equi-join on position buckets
-    rather than a sequential simulation.
+    before that time. The backlog follows W_b = max(0, W_(b-1) + a_b - cap), whose closed form is
+    W_b = Y_b - min(0, min_(j<=b) Y_j) with Y_b = sum_(j<=b) (a_j - cap). Y only falls between
+    two triggers with arrivals, so its running minimum is known from two values per arrival
+    trigger: Y there and Y just before it. The closed form is therefore evaluated on one row per
+    trigger with arrivals, and the triggers that only drain the backlog are generated from it
+    (ceil(backlog / cap) of them at most). The tables stay as small as the non-empty triggers
+    plus messages / cap, however long the time span. Messages are then matched to batches by
+    their position in the queue (from a range-partitioned sort, balanced even under bursts),
+    with an equi-join on position buckets rather than a sequential simulation.
 
     Returns batch_id, batch_end, count, backlog and min/max/avg latency (batch_end - sent_at)."""
     spark = messages.sparkSession
     msgs = messages.withColumn(
         "avail_b", F.greatest(F.lit(0), F.floor((micros("timestamp") - origin_us) / interval_us)).cast("bigint"))
-    arrivals = msgs.groupBy("avail_b").agg(F.count(F.lit(1)).alias("a"))
-    last_b, total = arrivals.agg(F.max("avail_b"), F.sum("a")).first()
-    if total is None:
-        return spark.createDataFrame([], "batch_id long, batch_end timestamp, count long, backlog long, "
-                                         "min_latency double, max_latency double, avg_latency double")
-    n_triggers = int(last_b) + 1 + (int(total) + cap - 1) // cap
-    slots = spark.range(0, n_triggers).withColumnRenamed("id", "b").join(
-        arrivals.withColumnRenamed("avail_b", "b"), "b", "left").fillna(0, ["a"])
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    q = (slots.withColumn("S", F.sum("a").over(w))
-         .withColumn("Y", F.sum(F.col("a") - F.lit(cap)).over(w))
-         .withColumn("W", F.col("Y") - F.least(F.lit(0), F.min("Y").over(w)))
-         .withColumn("C", F.col("S") - F.col("W"))
-         .withColumn("C_prev", F.coalesce(F.lag("C").over(Window.orderBy("b")), F.lit(0))))
-    batches = q.where(F.col("C") > F.col("C_prev")).select(
-        "b", F.col("W").alias("backlog"), F.col("C_prev").alias("lo"), (F.col("C") + 1).alias("hi"))
+    arrivals = msgs.groupBy(F.col("avail_b").alias("b")).agg(F.count(F.lit(1)).alias("a"))
+    order = Window.orderBy("b")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    q = (arrivals
+         .withColumn("S", F.sum("a").over(upto))
+         .withColumn("S_prev", F.coalesce(F.sum("a").over(before), F.lit(0)))
+         .withColumn("next_b", F.lead("b").over(order))
+         # Y just before this trigger, and at it
+         .withColumn("P", F.col("S_prev") - F.col("b") * F.lit(cap))
+         .withColumn("Y", F.col("S") - (F.col("b") + 1) * F.lit(cap))
+         .withColumn("M_prev", F.least(F.lit(0), F.coalesce(F.min(F.least("P", "Y")).over(before), F.lit(0)), F.col("P")))
+         .withColumn("M", F.least(F.col("M_prev"), F.col("Y")))
+         .withColumn("W_before", F.col("P") - F.col("M_prev"))
+         .withColumn("W", F.col("Y") - F.col("M"))
+         .withColumn("taken", F.col("W_before") + F.col("a") - F.col("W")))
+    at_arrivals = q.select("b", F.col("W").alias("backlog"), (F.col("S") - F.col("W")).alias("C"), "taken")
+    drain_count = F.least(F.ceil(F.col("W") / F.lit(cap)),
+                          F.coalesce(F.col("next_b") - F.col("b") - 1, F.ceil(F.col("W") / F.lit(cap))))
+    # sequence(1, 0) would count down, so triggers with nothing to drain are dropped first
+    drains = (q.where((F.col("W") > 0) & (drain_count >= 1))
+              .select("b", "S", "W", F.explode(F.sequence(F.lit(1).cast("bigint"), drain_count.cast("bigint"))).alias("t"))
+              .select((F.col("b") + F.col("t")).alias("b"),
+                      F.greatest(F.lit(0), F.col("W") - F.col("t") * F.lit(cap)).alias("backlog"),
+                      (F.col("S") - F.greatest(F.lit(0), F.col("W") - F.col("t") * F.lit(cap))).alias("C"),
+                      F.least(F.lit(cap), F.col("W") - (F.col("t") - 1) * F.lit(cap)).alias("taken")))
+    triggers = at_arrivals.unionByName(drains).where(F.col("taken") > 0)
+    batches = cut_lineage(triggers.select("b", "backlog", (F.col("C") - F.col("taken")).alias("lo"),
+                                          (F.col("C") + 1).alias("hi"), "taken"))
     ranked = sorted_positions(msgs.select("timestamp", "partition", "offset", "sent_at"),
                               ["timestamp", "partition", "offset"], out="rank")
+    n_batches, total = batches.agg(F.count(F.lit(1)), F.sum("taken")).first()
+    if not n_batches:
+        return spark.createDataFrame([], "batch_id long, batch_end timestamp, count long, backlog long, "
+                                         "min_latency double, max_latency double, avg_latency double")
     # Position buckets about as wide as an average batch: each position meets about two listed
-    # batches, and the listed batches number about twice the triggers.
-    bucket = max(1, int(total) // n_triggers)
-    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches, "lo", "hi", bucket)
+    # batches, and the listed batches number about twice the batches.
+    bucket = max(1, int(total) // int(n_batches))
+    matched = interval_bucket_join(ranked.select("rank", "sent_at"), "rank", batches.drop("taken"), "lo", "hi", bucket)
     end_us = F.lit(origin_us) + (F.col("b") + 1) * F.lit(interval_us)
     lat_us = end_us - micros("sent_at")
     return (matched.groupBy("b", "backlog")
