@@ -70,19 +70,27 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a session without a local SparkContext (Spark Connect) has none to read
+        return None
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for checkpoints and written tables of one job run.
 
     It lies in the shared folder the cluster names in ``spark.checkpoint.dir``; when that is
     unset, a folder under the SQL warehouse is registered as the checkpoint directory first.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not _context_checkpoint_dir(spark):
+        try:
+            spark.sparkContext.setCheckpointDir(base)
+        except Exception:  # Spark Connect sessions take the folder from spark.checkpoint.dir
+            pass
     return f"{base.rstrip('/')}/streamgauge/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -93,7 +101,7 @@ def cut_lineage(df):
     steps read, and for projections whose computation (JSON decoding) costs more than writing
     them. Executors lost later re-read the checkpoint instead of recomputing the lineage."""
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
+    if not _context_checkpoint_dir(spark):
         shared_work_dir(spark, "checkpoints")
     return df.checkpoint(eager=True)
 
