@@ -3,6 +3,8 @@ episodes, consumer outages, the final snapshot and the hourly conservation audit
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +16,33 @@ from streamgauge.operators.ordered import interval_bucket_join, quiet_gaps, runn
 from streamgauge.plans.tables import read_table, spread
 
 
-def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = spread(read_table(spark, tables_dir, "gateway_requests").select("request_id", "received_at", "content_type", "body"))
-    return gateway.accepted_counts(r)
+def _since(df: DataFrame, column: str, since: datetime | None) -> DataFrame:
+    """Rows at or after ``since`` (all rows when it is None). The filter is on a raw column, so it
+    reaches the Parquet scan as a pushed-down predicate."""
+    return df if since is None else df.where(F.col(column) >= F.lit(since).cast("timestamp"))
+
+
+def _accepted(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
+    r = read_table(spark, tables_dir, "gateway_requests").select("request_id", "received_at", "content_type", "body")
+    return gateway.accepted_counts(spread(_since(r, "received_at", since)))
 
 
-def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _metrics(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
     m = read_table(spark, tables_dir, "metric_messages").select("partition", "offset", "timestamp", "value")
-    return parse_metric_messages(m)
+    return parse_metric_messages(_since(m, "timestamp", since))
 
 
-def lag_series(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TICK) -> DataFrame:
+def lag_series(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TICK,
+               since: datetime | None = None) -> DataFrame:
     """Per tick with any event: ingested and stored running totals and lag = max(0, in - out).
 
     Both event streams are reduced to one row per tick before they meet; the running sums run
     per hour of ticks plus the totals of earlier hours."""
     step = interval_micros(tick)
-    ins = _accepted(spark, tables_dir).select(
+    ins = _accepted(spark, tables_dir, since).select(
         floor_time("received_at", step).alias("tick_start"), F.col("elements").alias("n_in"),
         F.lit(0).cast("bigint").alias("n_out"))
-    outs = _metrics(spark, tables_dir).select(
+    outs = _metrics(spark, tables_dir, since).select(
         floor_time("timestamp", step).alias("tick_start"), F.lit(0).cast("bigint").alias("n_in"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("n_out"))
     per_tick = ins.unionByName(outs).groupBy("tick_start").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
@@ -43,9 +52,10 @@ def lag_series(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TICK)
                       F.greatest(F.lit(0), F.col("ingested") - F.col("stored")).cast("bigint").alias("lag"))
 
 
-def backlog_lag_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per tick: total ingested, total reported stored and the clamped backlog lag."""
-    return lag_series(spark, tables_dir)
+def backlog_lag_series(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
+    """Per tick: total ingested, total reported stored and the clamped backlog lag. ``since``
+    starts the totals at that time, as a dashboard opened then shows them."""
+    return lag_series(spark, tables_dir, since=since)
 
 
 def backlog_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,11 +77,12 @@ def backlog_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
                      ((micros("end_tick") - micros("start_tick")) / F.lit(1e6)).alias("duration_seconds"))
 
 
-def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The final monitoring state in one row: totals, lag, latest gauges and their time."""
-    acc = _accepted(spark, tables_dir).agg(F.coalesce(F.sum("elements"), F.lit(0)).cast("bigint").alias("total_ingested"),
+def dashboard_snapshot(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
+    """The final monitoring state in one row: totals, lag, latest gauges and their time
+    (totals counted from ``since`` when given)."""
+    acc = _accepted(spark, tables_dir, since).agg(F.coalesce(F.sum("elements"), F.lit(0)).cast("bigint").alias("total_ingested"),
                                            F.max("received_at").alias("last_in"))
-    met = _metrics(spark, tables_dir).agg(
+    met = _metrics(spark, tables_dir, since).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_stored"),
         F.max("timestamp").alias("last_out"),
         F.max_by(F.struct("throughput", "min_latency", "avg_latency", "max_latency"),

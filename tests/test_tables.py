@@ -62,3 +62,19 @@ def jobs():
 def test_every_job_runs_on_odd_rows(spark, data_dir, job):
     df = job(spark, sf(data_dir, "odd"))
     df.collect()
+
+
+def test_totals_since_a_time(spark, data_dir):
+    from datetime import datetime
+
+    d = sf(data_dir, "sf0.01")
+    since = datetime(2026, 3, 2, 3, 0, 0)
+    full = dashboard.backlog_lag_series(spark, d).orderBy("tick_start").collect()
+    later = dashboard.backlog_lag_series(spark, d, since=since).orderBy("tick_start").collect()
+    before = [r for r in full if r.tick_start < since]
+    base_in, base_out = (before[-1].ingested, before[-1].stored) if before else (0, 0)
+    after = [r for r in full if r.tick_start >= since]
+    assert [(r.tick_start, r.ingested, r.stored) for r in later] == [
+        (r.tick_start, r.ingested - base_in, r.stored - base_out) for r in after]
+    snap = dashboard.dashboard_snapshot(spark, d, since=since).first()
+    assert (snap.total_ingested, snap.total_stored) == (later[-1].ingested, later[-1].stored)
