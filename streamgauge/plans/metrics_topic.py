@@ -3,6 +3,8 @@ gauges and stored-side totals, roll-ups and batch analytics."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,17 +60,22 @@ def latest_gauges(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TI
     return g.select("tick_start", "_g.*")
 
 
-def stored_per_tick(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TICK) -> DataFrame:
+def stored_per_tick(spark: SparkSession, tables_dir: str, tick: str = DASHBOARD_TICK,
+                    since: datetime | None = None) -> DataFrame:
     """Records reported stored per tick: count of each message (0 without an integer count),
-    retried batches added each time."""
-    p = read_metric_messages(spark, tables_dir)
+    retried batches added each time; messages from ``since`` on when given."""
+    m = _messages(spark, tables_dir)
+    if since is not None:
+        m = m.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+    p = metrics.parse_metric_messages(m)
     return p.groupBy(floor_time("timestamp", interval_micros(tick)).alias("tick_start")).agg(
         F.sum(F.coalesce("count", F.lit(0))).cast("bigint").alias("stored"))
 
 
-def total_stored_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running total of records reported stored, one value per tick with metric messages."""
-    per_tick = stored_per_tick(spark, tables_dir)
+def total_stored_series(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
+    """Running total of records reported stored, one value per tick with metric messages (from
+    ``since`` when given)."""
+    per_tick = stored_per_tick(spark, tables_dir, since=since)
     out = running_sum(per_tick, ["tick_start"], utc_hour("tick_start"), ["stored"], ["total_stored"])
     return out.select("tick_start", "stored", F.col("total_stored").cast("bigint").alias("total_stored"))
 

@@ -78,3 +78,15 @@ def test_totals_since_a_time(spark, data_dir):
         (r.tick_start, r.ingested - base_in, r.stored - base_out) for r in after]
     snap = dashboard.dashboard_snapshot(spark, d, since=since).first()
     assert (snap.total_ingested, snap.total_stored) == (later[-1].ingested, later[-1].stored)
+
+
+def test_series_since_a_time(spark, data_dir):
+    from datetime import datetime
+
+    d = sf(data_dir, "sf0.01")
+    since = datetime(2026, 3, 2, 3, 0, 0)
+    lag = dashboard.backlog_lag_series(spark, d, since=since).agg(F.max("ingested"), F.max("stored")).first()
+    assert gateway.total_ingested_series(spark, d, since=since).agg(F.max("total_ingested")).first()[0] == lag[0]
+    assert metrics_topic.total_stored_series(spark, d, since=since).agg(F.max("total_stored")).first()[0] == lag[1]
+    full = gateway.total_ingested_series(spark, d).collect()
+    assert [r.total_ingested for r in sorted(full)] == sorted(r.total_ingested for r in full)
