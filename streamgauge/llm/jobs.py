@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.llm import simhash
+from streamgauge.llm import pieces, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints (4-word shingles) lie within 4 bits."""
     return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, distance=4)
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and return each document's place and checksum as stored."""
+    docs = read_table(spark, tables_dir, "documents")
+    return token_files.stored_checksums(*token_files.write_token_files(docs, tokenizer_path("byte_bpe_50k.json")))
+
+
+def document_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into SentencePiece ids and back; digests of the ids and decoded texts."""
+    return pieces.encoding_digests(read_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
