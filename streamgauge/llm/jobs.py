@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.llm import pieces, simhash, token_files
+from streamgauge.llm import languages, pieces, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -29,3 +29,10 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents into SentencePiece ids and back; digests of the ids and decoded texts."""
     return pieces.encoding_digests(read_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = languages.train(docs, ~languages.held_out())
+    return languages.identify(docs, model).select("doc_id", languages.held_out().alias("held_out"), "lang_pred", "score")
