@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.llm import languages, pieces, simhash, token_files
+from streamgauge.llm import languages, pieces, rules, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -36,3 +36,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = languages.train(docs, ~languages.held_out())
     return languages.identify(docs, model).select("doc_id", languages.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn rejection rules from the labelled documents and apply them to all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    learned = rules.train(docs, read_table(spark, tables_dir, "labels"))
+    return rules.apply_rules(docs, learned).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                   "n_repeat_words", "base_failed", "kept", "rule")
