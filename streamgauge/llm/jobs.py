@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.llm import languages, pieces, rules, simhash, token_files
+from streamgauge.llm import cotraining, languages, pieces, rules, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -44,3 +44,10 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = rules.train(docs, read_table(spark, tables_dir, "labels"))
     return rules.apply_rules(docs, learned).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                    "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a classifier co-trained on the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = cotraining.train(docs, read_table(spark, tables_dir, "labels"))
+    return cotraining.score_documents(docs, model).withColumn("kept", cotraining.is_good())
