@@ -6,6 +6,10 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
+#: Character classes of regular expressions: Latin letters, and ASCII marks that end a word.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+MARKS = r"!-/:-@\[-`{-~"
+
 
 def id_bytes(ids: Iterable[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
@@ -20,7 +24,7 @@ class SegmentEncoder:
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[Iterable[int]]],
-                 remembered: int = 400_000, longest: int = 64) -> None:
+                 remembered: int = 600_000, longest: int = 64) -> None:
         self.split, self.encode, self.remembered, self.longest = split, encode, remembered, longest
         self.known: dict[str, bytes] = {}
 

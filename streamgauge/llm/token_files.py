@@ -13,7 +13,6 @@ blocks) and its directory (u8 length 8 for each block, and one for the total).
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -24,9 +23,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from streamgauge.config import shared_work_dir
-from streamgauge.llm.segments import SegmentEncoder
+from streamgauge.llm.segments import LETTERS, MARKS, SegmentEncoder
 
 MAGIC = b"DACS0001"
 BLOCK = 512
@@ -102,17 +103,31 @@ def put(folder: str, name: str, content: bytes) -> None:
     system.move(part, f"{root}/{name}")
 
 
+#: Cuts of a text that byte-level vocabularies never join over: behind a word that a space or a mark
+#: follows, and before a space between other characters.
+_SEGMENTS = re.compile(rf" ?[{LETTERS}]+(?=[ {MARKS}])|.+?(?<=\S)(?= \S)|.+", re.DOTALL)
+_WORD = re.compile(rf" ?[{LETTERS}]+")
+#: Byte-level vocabularies spell visible Latin-1 characters as themselves, other bytes from U+0100 on.
+_HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+_SPELLING = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
 @lru_cache(maxsize=2)
 def byte_encoder(tokenizer_file: str) -> SegmentEncoder:
-    """Encoder for a byte-level vocabulary of the tokenizers library, whose tokens never cross the
-    start of a space before a word. Special tokens' names in a text are ordinary text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
+    """Encoder for a byte-level vocabulary of the tokenizers library. Plain words go straight to the
+    library's merges. Special tokens' names in a text are ordinary text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
+        raise ValueError(f"{tokenizer_file} is not a plain byte-level vocabulary")
     tokenizer.encode_special_tokens = True
-    return SegmentEncoder(re.compile(r"(?<=\S)(?= \S)").split,
-                          lambda parts: (e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)))
+    merges = tokenizer.model
+
+    def encode(segment: str) -> list[int]:
+        if _WORD.fullmatch(segment):
+            return [t.id for t in merges.tokenize(segment.encode().decode("latin-1").translate(_SPELLING))]
+        return tokenizer.encode(segment, add_special_tokens=False).ids
+
+    return SegmentEncoder(_SEGMENTS.findall, lambda segments: map(encode, segments))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None, end_id: int = 0,
