@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgauge.llm import cotraining, languages, pieces, rules, simhash, token_files
+from streamgauge.llm import cotraining, decontaminate, languages, pieces, rules, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -51,3 +51,8 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = cotraining.train(docs, read_table(spark, tables_dir, "labels"))
     return cotraining.score_documents(docs, model).withColumn("kept", cotraining.is_good())
+
+
+def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the passages of all documents that repeat a benchmark item, edited by up to a fifth."""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
