@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 # The fields of a user record, in record order.
 USER_FIELDS = ("name", "age", "email", "password", "city", "sent_at")
 
+#: Strings and numbers may be as long as a text can be. Parsing recurses, and much deeper nesting than
+#: this would overflow a task's stack and end its executor, so deeper texts count as malformed.
+MAX_DEPTH = 1_150
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1),
+            "maxNumLen": str(2**31 - 1), "maxNestingDepth": str(MAX_DEPTH)}
+
 _JSON_WS_HEAD = r"^[ \t\r\n]*(.)"
 
 
@@ -30,9 +36,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parsed_json(text: Column | str) -> Column:
+    """The first JSON value of a text as a variant; null when it is not JSON."""
+    return F.from_json(_col(text), "variant", _OPTIONS)
+
+
 def wrapped_parse(text: Column | str) -> Column:
     """``"[" + text + "]"`` parsed as a variant (null when it is not JSON)."""
-    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    return parsed_json(F.concat(F.lit("["), _col(text), F.lit("]")))
 
 
 def strict_from_wrapped(text: Column | str, wrapped: Column) -> Column:
@@ -44,7 +55,7 @@ def strict_from_wrapped(text: Column | str, wrapped: Column) -> Column:
     second = F.variant_get(wrapped, "$[1]", "variant")
     closes_early = F.when(
         F.instr(text, "]") > 0,
-        F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNull(),
+        parsed_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNull(),
     ).otherwise(F.lit(False))
     return F.when(first.isNotNull() & second.isNull() & ~closes_early, first)
 
@@ -90,9 +101,12 @@ def is_present(v: Column) -> Column:
 
 
 def is_json_integer(v: Column) -> Column:
-    """True when the member is a JSON integer literal (no fraction or exponent)."""
+    """True when the member is a JSON integer literal (no fraction or exponent).
+
+    A variant holds integers as BIGINT while they fit, so a shorter DECIMAL without places is a
+    number written with a zero fraction, such as 30.0."""
     t = variant_type(v)
-    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
+    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$"),
                       F.lit(False))
 
 
@@ -107,8 +121,11 @@ def is_json_string(v: Column) -> Column:
 
 
 def member_text(obj: Column, name: str) -> Column:
-    """A member read as text: strings unquoted, numbers as digits, objects and arrays as JSON."""
-    return F.try_variant_get(obj, f"$.{name}", "string")
+    """A member read as text: strings unquoted, numbers as digits (7.0 stays "7.0"), objects and
+    arrays as JSON."""
+    text = F.try_variant_get(obj, f"$.{name}", "string")
+    zero_fraction = variant_type(member(obj, name)).rlike(r"^DECIMAL\((1[0-8]|\d),0\)$")
+    return F.when(zero_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def member_int(obj: Column, name: str) -> Column:

@@ -40,6 +40,15 @@ def test_strict_json_kinds(spark):
     assert [(r.t, r.k) for r in got] == LINES
 
 
+@pytest.mark.parametrize(("start", "middle", "end", "times", "valid"), [
+    ('["', "x", '"]', 21_000_000, True), ("[", "1", "]", 2_000, True), ("", "[]", "", 1, True),
+    ("[" * 1_100, "", "]" * 1_100, 1, True), ("[" * 5_000, "", "]" * 5_000, 1, False)])
+def test_long_strings_and_deep_nesting(spark, start, middle, end, times, valid):
+    text = F.concat(F.lit(start), F.repeat(F.lit(middle), F.col("id").cast("int")), F.lit(end))
+    got = spark.range(times, times + 1).select(strict_json(text).isNotNull().alias("ok")).first()
+    assert got.ok == valid
+
+
 def test_duplicate_key_keeps_last(spark):
     df = spark.createDataFrame([('{"a":1,"a":2}',)], "t string")
     v = df.select(F.variant_get(strict_json(F.col("t")), "$.a", "int").alias("a")).first()
@@ -55,6 +64,8 @@ MESSAGES = [
     (b'{"name":"a","age":30,"sent_at":"2024-01-01 00:00:00.250001"}', ("a", 30, utc(2024, 1, 1, 0, 0, 0, 250001), "ok")),
     (b'{"name":"b","age":"30","sent_at":"2024-01-01 00:00:00.5"}', ("b", None, utc(2024, 1, 1, 0, 0, 0, 500000), "ok")),
     (b'{"name":"c","age":30.5}', ("c", None, None, "ok")),
+    (b'{"name":7.0,"age":30.0,"city":0.0}', ("7.0", None, None, "ok")),
+    (b'{"name":12345678901234567890,"age":3e1}', ("12345678901234567890", None, None, "ok")),
     (b'{"name":"d","sent_at":"soon","age":1}', ("d", 1, None, "ok")),
     (b'{"name":7,"x":1,"sent_at":1704067200}', ("7", None, utc(2024, 1, 1), "ok")),
     (b'{"name":"e","sent_at":"2024-01-01T01:00:00+01:00"}', ("e", None, utc(2024, 1, 1), "ok")),
