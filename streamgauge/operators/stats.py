@@ -5,36 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamgauge.operators.ordered import sorted_positions
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10_000) -> float | None:
+
+def exact_median(df: DataFrame, col: str) -> float | None:
     """The exact median of a numeric column (mean of the two middle values for an even count).
 
-    An approximate quantile summary (mergeable, combined map-side) brackets the middle ranks;
-    one pass then counts the values below the bracket and returns only the values inside it,
-    about 4/accuracy of the rows, from which the exact middle values are picked on the driver.
-    The bracket is widened and retried in the rare case it misses."""
-    x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = x.count()
-    if n == 0:
-        return None
-    k1, k2 = (n - 1) // 2 + 1, n // 2 + 1  # 1-based middle ranks
-    width = 2.0 / accuracy
-    while True:
-        lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
-        lo, hi = x.agg(F.percentile_approx("x", [lo_q, hi_q], accuracy)).first()[0]
-        if lo_q == 0.0:
-            lo = None
-        if hi_q == 1.0:
-            hi = None
-        below_c = F.col("x") < lo if lo is not None else F.lit(False)
-        inside_c = ((F.col("x") >= lo) if lo is not None else F.lit(True)) & (
-            (F.col("x") <= hi) if hi is not None else F.lit(True))
-        below = x.where(below_c).count()
-        if below < k1:
-            inside = sorted(r[0] for r in x.where(inside_c).collect())
-            if below + len(inside) >= k2:
-                return (inside[k1 - below - 1] + inside[k2 - below - 1]) / 2.0
-        width *= 4
+    Values are ranked in a distributed sort; equal ones are told apart by their place, so they spread
+    over tasks too. Only the mean of the middle ranks reaches the driver."""
+    x = df.select(F.col(col).cast("double").alias("x"), F.monotonically_increasing_id().alias("place")).where("x is not null")
+    ranked = sorted_positions(x, ["x", "place"], out="position")
+    n = ranked.count()
+    return ranked.where(F.col("position").isin((n + 1) // 2, n // 2 + 1)).agg(F.avg("x")).first()[0]
 
 
 def robust_z(x: Column, median: float, mad: float) -> Column:

@@ -13,7 +13,7 @@ from streamgauge.functions.time import floor_time, micros, utc_hour
 from streamgauge.operators import gateway
 from streamgauge.operators.metrics import parse_metric_messages
 from streamgauge.operators.ordered import interval_bucket_join, quiet_gaps, running_sum
-from streamgauge.plans.tables import read_table, spread
+from streamgauge.plans.tables import read_table
 
 
 def _since(df: DataFrame, column: str, since: datetime | None) -> DataFrame:
@@ -24,7 +24,7 @@ def _since(df: DataFrame, column: str, since: datetime | None) -> DataFrame:
 
 def _accepted(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:
     r = read_table(spark, tables_dir, "gateway_requests").select("request_id", "received_at", "content_type", "body")
-    return gateway.accepted_counts(spread(_since(r, "received_at", since)))
+    return gateway.accepted_counts(_since(r, "received_at", since))
 
 
 def _metrics(spark: SparkSession, tables_dir: str, since: datetime | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamgauge.functions.generate import user_email, user_name
 from streamgauge.operators.ordered import running_sum
 from streamgauge.plans.tables import read_table
 
@@ -36,16 +37,16 @@ def wire_replay(events: DataFrame) -> DataFrame:
     eid = F.col("event_id")
     uid = F.col("user_id")
     sent_us = _sql_div(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2024-01-01 00:00:00', ts)"), TIME_COMPRESSION)
-    name = F.concat(F.lit("User_"), eid.cast("string"))
+    name = user_name(eid)
     return events.select(
         eid.alias("seq"),
         _sql_div(eid, SHARD_ROWS).alias("shard_id"),
         _sql_div(eid % SHARD_ROWS, REQUEST_ROWS).alias("request_no"),
         name.alias("name"),
         (F.lit(18) + (eid * 37 + uid) % 82).cast("int").alias("age"),
-        F.concat(name, F.lit("@example.com")).alias("email"),
+        user_email(name).alias("email"),
         F.md5(eid.cast("string")).alias("password"),
-        F.try_element_at(F.array(*[F.lit(c) for c in CITIES]), (uid % 4 + 1).cast("int")).alias("city"),
+        F.get(F.array(*[F.lit(c) for c in CITIES]), (uid % 4).cast("int")).alias("city"),
         sent_us.alias("sent_us"),
     )
 

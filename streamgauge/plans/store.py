@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,16 +104,16 @@ def latest_rows(store: DataFrame) -> DataFrame:
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge per-email latest rows into a keyed user table: new emails are inserted and a row is
-    replaced only by a newer record. ``versions`` is taken from ``incoming``, which is computed
-    over the whole store, so merging the same input twice changes nothing."""
+    replaced only by a newer record. ``versions`` is taken from ``incoming`` where it has the email,
+    since that counts the whole store; merging the same input twice changes nothing."""
     if current is None:
         return incoming
     key = F.struct("created_at", F.coalesce(micros("sent_at"), F.lit(-(2 ** 63))).alias("s"), "_id")
     cols = ["_id", "name", "age", "password", "city", "sent_at", "created_at"]
-    both = (current.select("email", *cols, F.lit(None).cast("bigint").alias("versions_in"))
-            .unionByName(incoming.select("email", *cols, F.col("versions").alias("versions_in"))))
+    both = (current.select("email", *cols, "versions", F.lit(None).cast("bigint").alias("versions_in"))
+            .unionByName(incoming.select("email", *cols, F.lit(None).cast("bigint").alias("versions"), F.col("versions").alias("versions_in"))))
     return both.groupBy("email").agg(
-        F.max_by(F.struct(*cols), key).alias("_r"), F.max("versions_in").alias("versions"),
+        F.max_by(F.struct(*cols), key).alias("_r"), F.coalesce(F.max("versions_in"), F.max("versions")).alias("versions"),
     ).select("email", *[f"_r.{c}" for c in cols], "versions")
 
 
@@ -123,8 +124,10 @@ def latest_user_state(spark: SparkSession, tables_dir: str, path: str | None = N
     if path is not None:
         try:
             current = spark.read.parquet(path)
-        except Exception:  # no table yet: the first run inserts every email
-            current = None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # no table yet: the first run inserts every email
     merged = merge_latest(current, latest)
     if path is None:
         return write_table(merged, None, "user_state")

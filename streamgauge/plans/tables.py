@@ -12,18 +12,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reads only those columns and receives any filters as pushed-down predicates."""
     prepare_session(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots before CPU-heavy per-row work (JSON parsing).
-
-    A table stored as a few large row groups is read by a few tasks; when the scan has fewer
-    splits than the cluster has task slots, its (already pruned) rows are dealt round-robin over
-    that many partitions. A large table already has more splits than slots and is left alone,
-    so this never adds a shuffle at scale."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view of a DataFrame keep the scan as planned
-        return df
-    return df.repartition(slots) if splits < slots else df

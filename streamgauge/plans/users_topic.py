@@ -16,14 +16,14 @@ from streamgauge.operators.metrics import batch_metric_aggs
 from streamgauge.operators.ordered import sessions
 from streamgauge.operators.settle import settle
 from streamgauge.config import cut_lineage
-from streamgauge.plans.tables import read_table, spread
+from streamgauge.plans.tables import read_table
 from streamgauge.sources.files import write_table
 
 TOPIC = "user_messages"
 
 
 def _messages(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, TOPIC).select(*cols))
+    return read_table(spark, tables_dir, TOPIC).select(*cols)
 
 
 def decode_user_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +229,8 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str, phi: float = 0.01)
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads published more than once: first copy, number of copies and their time spread."""
     m = _messages(spark, tables_dir, "partition", "offset", "timestamp", "value").where(F.col("value").isNotNull())
-    g = (m.groupBy("value")
+    # Payloads are told apart by hash and length, so the shuffle carries no payload.
+    g = (m.groupBy(F.sha2("value", 256).alias("_hash"), F.length("value").alias("_length"))
          .agg(F.count(F.lit(1)).alias("copies"),
               F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
               F.max("timestamp").alias("last_timestamp"))

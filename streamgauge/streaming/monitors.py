@@ -25,9 +25,11 @@ def _trigger(w, available_now: bool, interval: str):
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
-    """Each distinct non-null value once (the first copy seen); state is keyed by the value."""
-    return (messages.where(F.col("value").isNotNull()).dropDuplicates(["value"])
-            .select("value", "partition", "offset"))
+    """Each distinct non-null value once (the first copy seen). State holds the hash and length of
+    each value, not the value."""
+    return (messages.where(F.col("value").isNotNull())
+            .select("value", "partition", "offset", F.sha2("value", 256).alias("_hash"), F.length("value").alias("_length"))
+            .dropDuplicates(["_hash", "_length"]).select("value", "partition", "offset"))
 
 
 def start_dedupe(messages: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,

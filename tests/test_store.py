@@ -33,3 +33,33 @@ def test_merge_inserts_replaces_newer_only_and_is_idempotent(spark):
     assert got == {"a@x": ("a1", 2), "b@x": ("b2", 2), "c@x": ("c1", 1)}
     again = merge_latest(table2, latest_rows(both))
     assert sorted(again.collect()) == sorted(table2.collect())
+
+
+def test_written_user_table_is_merged(spark, scratch):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from streamgauge.plans.store import latest_user_state
+
+    rows = [("a1", "a", t(1)), ("a2", "a", t(2)), ("b1", "b", t(1))]
+    columns = "_id string, email string, created_at timestamp, name string, age int, password string, city string, sent_at timestamp"
+
+    def tables(name, rows):
+        df = spark.createDataFrame([(*r, "n", 1, "p", "Nice", None) for r in rows], columns)
+        df.write.parquet(os.path.join(scratch, name, "stored_users.parquet"))
+        return os.path.join(scratch, name)
+
+    path = os.path.join(scratch, "state")
+
+    def state(folder):
+        return sorted((r.email, r._id, r.versions) for r in latest_user_state(spark, folder, path).collect())
+
+    first = tables("first", rows)
+    assert state(first) == state(first) == [("a", "a2", 2), ("b", "b1", 1)]
+    assert state(tables("more", [("b2", "b", t(3)), ("c1", "c", t(1))])) == [("a", "a2", 2), ("b", "b2", 1), ("c", "c1", 1)]
+    spark.range(3).select(F.col("id")).write.mode("overwrite").json(path)  # not a table that can be read
+    with pytest.raises(Exception):
+        latest_user_state(spark, first, path)
+    assert spark.read.json(path).count() == 3
