@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.config import BODY_LIMIT_BYTES
+from streamgauge.config import BODY_LIMIT_BYTES, cut_lineage
 from streamgauge.functions.json import as_json, json_kind
 from streamgauge.operators.settle import settle, with_strict_json
 
@@ -67,11 +67,27 @@ def accepted_counts(requests: DataFrame) -> DataFrame:
     return small.dropDuplicates(["request_id"])
 
 
+#: So many surplus copies are sent to every executor; beyond that they are removed by a shuffle.
+BROADCAST_COPIES = 1_000_000
+
+
+def drop_copies(requests: DataFrame, place: str) -> DataFrame:
+    """Requests without the further copies of a repeated ``request_id``.
+
+    ``place`` names a column that tells rows apart, such as file and position; it is dropped. Copies are
+    found from ids and places alone, so bodies stay where they are."""
+    ids = requests.select("request_id", place)
+    repeated = ids.groupBy("request_id").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    surplus = cut_lineage(ids.join(repeated, "request_id").where(F.col(place) != F.col("_first")).select(place))
+    if surplus.count() <= BROADCAST_COPIES:
+        surplus = F.broadcast(surplus)
+    return requests.join(surplus, place, "left_anti").drop(place)
+
+
 def explode_accepted(requests: DataFrame) -> DataFrame:
-    """One row per top-level element of each distinct accepted request, in array order:
-    request_id, received_at, pos, element (compact JSON text)."""
-    distinct = requests.select("request_id", "received_at", "content_type", "body").dropDuplicates(["request_id"])
-    checked = check_requests(distinct).where("accepted")
+    """One row per top-level element of each accepted request, in array order: request_id,
+    received_at, pos, element (compact JSON text). Ids must not repeat (see ``drop_copies``)."""
+    checked = check_requests(requests.select("request_id", "received_at", "content_type", "body")).where("accepted")
     return (checked.select("request_id", "received_at", F.posexplode(element_array(checked)).alias("pos", "_el"))
             .select("request_id", "received_at", F.col("pos").cast("int").alias("pos"),
                     as_json(F.col("_el")).alias("element")))
@@ -94,6 +110,11 @@ def receipts(requests: DataFrame, body_limit: int = BODY_LIMIT_BYTES) -> DataFra
     limit; 400 'Data must be an array.' for valid JSON that is not an array or a body that is not
     sent as JSON; 400 with a parse error for malformed JSON."""
     checked = check_requests(requests.select("request_id", "received_at", "content_type", "body"), body_limit)
+    return checked.select(*receipt_columns()).dropDuplicates(["request_id"])
+
+
+def receipt_columns() -> list[Column]:
+    """The receipt of a checked request."""
     ok = F.col("accepted")
     status = (F.when(ok, 200)
               .when(~F.col("is_json_media"), 400)
@@ -105,10 +126,16 @@ def receipts(requests: DataFrame, body_limit: int = BODY_LIMIT_BYTES) -> DataFra
              .when(F.col("_parsed").isNull(), MALFORMED_ERROR)
              .otherwise(ARRAY_ERROR))
     sample = F.when(ok & (F.col("elements") > 0), as_json(_last_element()))
-    out = checked.select(
-        "request_id", "received_at", status.cast("int").alias("status"),
+    return [
+        F.col("request_id"), F.col("received_at"), status.cast("int").alias("status"),
         F.when(ok, F.lit("Batch OK")).alias("message"),
         F.when(ok, F.col("elements")).cast("bigint").alias("count"),
         error.alias("error"), sample.alias("sample"),
-    )
-    return out.dropDuplicates(["request_id"])
+    ]
+
+
+def answered_requests(requests: DataFrame) -> DataFrame:
+    """Receipts with ``messages``: the elements of an accepted request as JSON texts, in order. Each body
+    is parsed once for both. Ids must not repeat (see ``drop_copies``)."""
+    checked = check_requests(requests.select("request_id", "received_at", "content_type", "body"))
+    return checked.select(*receipt_columns(), F.transform(element_array(checked), as_json).alias("messages"))

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 """Gateway acceptance rules, receipts and splitting on small hand-made requests."""
 import json
 from datetime import datetime
@@ -45,6 +46,31 @@ def test_explode_round_trip_and_duplicates(spark):
     body = '[{"name":"a","age":1},5,null,"x",[1,2],{}]'
     df = requests(spark, [("application/json", body), ("application/json", "[]")])
     df = df.unionByName(df.limit(1))  # the log repeats a request row
-    rows = gateway.explode_accepted(df).orderBy("request_id", "pos").collect()
+    distinct = gateway.drop_copies(df.withColumn("place", F.monotonically_increasing_id()), "place")
+    rows = gateway.explode_accepted(distinct).orderBy("request_id", "pos").collect()
     assert [r.pos for r in rows] == list(range(6))
     assert [json.loads(r.element) for r in rows] == json.loads(body)
+
+
+def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch):
+    import json
+    import os
+
+    from streamgauge.plans.gateway import explode_requests, gateway_ingest_requests
+
+    topic, events = os.path.join(scratch, "topic"), os.path.join(scratch, "events")
+    receipts = {r.request_id: r for r in gateway_ingest_requests(spark, f"{data_dir}/odd", topic, events).collect()}
+    bodies = {r.request_id: r.body for r in spark.read.parquet(f"{data_dir}/odd/gateway_requests.parquet").collect()}
+    assert receipts.keys() == bodies.keys()
+    accepted = {i: json.loads(bodies[i]) for i, r in receipts.items() if r.status == 200}
+    published = {}
+    for r in spark.read.parquet(topic).collect():
+        published.setdefault(r.partition, {})[r.offset] = json.loads(bytes(r.value))
+    runs = [[m for _, m in sorted(p.items())] for p in published.values()]
+    for i, elements in accepted.items():
+        assert any(run[k:k + len(elements)] == elements for run in runs for k in range(len(run) - len(elements) + 1)) or not elements
+    assert sum(map(len, runs)) == sum(map(len, accepted.values()))
+    got = [(r["count"], [json.loads(x) for x in r.samples]) for r in spark.read.parquet(events).collect()]
+    assert sorted(map(str, got)) == sorted(str((len(e), e[-1:])) for e in accepted.values())
+    plan = explode_requests(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hash" in line for line in plan.splitlines())
