@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from datetime import datetime, timezone
@@ -67,6 +68,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    if spark.conf.get("spark.master", "").startswith("local"):
+        # Python workers of a local session import this package from where the session does.
+        workers = spark.sparkContext.environment
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        if root not in workers.get("PYTHONPATH", "").split(os.pathsep):
+            workers["PYTHONPATH"] = os.pathsep.join(filter(None, (root, workers.get("PYTHONPATH"))))
     return spark
 
 
@@ -86,6 +93,8 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if base.startswith(("file:", "/")) and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {base} lies on one machine")
     if not _context_checkpoint_dir(spark):
         try:
             spark.sparkContext.setCheckpointDir(base)

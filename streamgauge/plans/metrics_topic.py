@@ -148,7 +148,8 @@ def latency_outlier_batches(spark: SparkSession, tables_dir: str, cutoff: float
 def batch_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 7) -> DataFrame:
     """Group batches into ``k`` profiles by size, latency and throughput with k-means on
     standardised log features, then name each profile by its centre: the largest batches are
-    'backlog_drain', the highest maximum latency 'late_data', the rest 'normal'."""
+    'backlog_drain', of the others those with the highest maximum latency 'late_data', the rest
+    'normal'."""
     d = _distinct_metrics(spark, tables_dir).where(
         F.col("count").isNotNull() & F.col("avg_latency").isNotNull() & F.col("max_latency").isNotNull())
     feats = d.select(
@@ -163,7 +164,7 @@ def batch_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 3, see
     assigned = model.transform(scaled)
     centres = assigned.groupBy("cluster").agg(F.avg("f_count").alias("c_count"), F.avg("f_max").alias("c_max"))
     w_count = Window.orderBy(F.desc("c_count"))
-    w_max = Window.orderBy(F.desc("c_max"))
+    w_max = Window.orderBy(F.col("r_count") == 1, F.desc("c_max"))
     named = (centres.withColumn("r_count", F.row_number().over(w_count))
              .withColumn("r_max", F.row_number().over(w_max))
              .select("cluster", F.when(F.col("r_count") == 1, "backlog_drain")

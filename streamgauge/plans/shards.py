@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,32 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shard_lines").select("path", "pos", "line")
 
 
-def read_committed_shard_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of data files in finished run folders only."""
-    return shards.committed_lines(_files(spark, tables_dir), _lines(spark, tables_dir))
+def _new_lines(spark: SparkSession, tables_dir: str, state_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Lines of committed data files that ``state_dir`` does not know yet, and the paths of these files;
+    all of them without a state."""
+    files, lines = _files(spark, tables_dir), _lines(spark, tables_dir)
+    new = shards.classify_files(files).where("committed").select("path")
+    if state_dir is not None:
+        try:
+            new = new.join(spark.read.parquet(state_dir), "path", "left_anti")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # nothing read so far
+        new = cut_lineage(new)
+        lines = lines.join(new, "path", "left_semi")
+    return shards.committed_lines(files, lines), new
+
+
+def read_committed_shard_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Lines of data files in finished run folders only. With ``state_dir``, a folder that remembers the
+    files already read, a rerun returns the lines of new files only; they are written before the files
+    are remembered, so a failed run is repeated whole."""
+    lines, new = _new_lines(spark, tables_dir, state_dir)
+    if state_dir is not None:
+        lines = write_table(lines, None, "committed_lines")
+        new.write.mode("append").parquet(state_dir)
+    return lines
 
 
 def keep_json_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,19 +77,25 @@ def shard_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dispatch_committed_shards(spark: SparkSession, tables_dir: str, size: int = REQUEST_SIZE,
-                              clock: datetime | None = None, rejects_path: str | None = None) -> DataFrame:
+                              clock: datetime | None = None, rejects_path: str | None = None,
+                              state_dir: str | None = None) -> DataFrame:
     """Committed shard files into gateway requests: bad lines dropped (and written to a rejects
-    table), ``sent_at`` stamped with one clock value, records packed per file into arrays."""
-    lines = shards.committed_lines(_files(spark, tables_dir), _lines(spark, tables_dir))
+    table), ``sent_at`` stamped with one clock value, records packed per file into arrays. With
+    ``state_dir`` each file is dispatched once across reruns."""
+    lines, new = _new_lines(spark, tables_dir, state_dir)
     clock_col = F.lit(clock) if clock is not None else F.current_timestamp()
     # Each line is parsed once; the classified lines feed both the rejects table and the requests.
     c = cut_lineage(shards.classify_lines(lines).select(
-        "path", "pos", "line", "line_kind",
+        "path", "pos", F.when(F.col("line_kind") != "object", F.col("line")).alias("line"), "line_kind",
         F.when(F.col("line_kind") == "object", shards.stamp_sent_at(F.col("_parsed"), clock_col)).alias("record")))
     write_table(c.where(F.col("line_kind") != "object")
                 .select("path", "pos", "line", F.col("line_kind").alias("reason")), rejects_path, "dispatch_rejects")
     records = c.where(F.col("line_kind") == "object").select("path", "pos", "record")
-    return shards.pack_requests(records, size)
+    requests = shards.pack_requests(records, size)
+    if state_dir is not None:
+        requests = write_table(requests, None, "dispatch_requests")
+        new.write.mode("append").parquet(state_dir)
+    return requests
 
 
 # DuckDB statements of the shard jobs above, over ``shard_files`` and ``shard_lines``. A line

@@ -1,8 +1,9 @@
-from pyspark.sql import functions as F
 """Gateway acceptance rules, receipts and splitting on small hand-made requests."""
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from streamgauge.operators import gateway
 
 T0 = datetime(2026, 3, 2, 0, 0, 0)
@@ -53,7 +54,6 @@ def test_explode_round_trip_and_duplicates(spark):
 
 
 def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch):
-    import json
     import os
 
     from streamgauge.plans.gateway import explode_requests, gateway_ingest_requests
@@ -71,6 +71,6 @@ def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch
         assert any(run[k:k + len(elements)] == elements for run in runs for k in range(len(run) - len(elements) + 1)) or not elements
     assert sum(map(len, runs)) == sum(map(len, accepted.values()))
     got = [(r["count"], [json.loads(x) for x in r.samples]) for r in spark.read.parquet(events).collect()]
-    assert sorted(map(str, got)) == sorted(str((len(e), e[-1:])) for e in accepted.values())
+    assert sorted(json.dumps(g, sort_keys=True) for g in got) == sorted(json.dumps((len(e), e[-1:]), sort_keys=True) for e in accepted.values())
     plan = explode_requests(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
     assert not any("Exchange hash" in line for line in plan.splitlines())

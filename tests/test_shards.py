@@ -133,3 +133,20 @@ def test_committed_runs_are_read_once_across_reruns(spark, scratch):
     generate.write_json_shards(generate.generate_users(generate.range_source(spark, 30, 1), seed=2), f"{root}/gen-2")
     ingest_committed_runs(spark, root, ck, out)
     assert spark.read.parquet(out).count() == 80
+
+
+def test_each_shard_file_is_read_once_with_a_state(spark, data_dir, scratch):
+    from streamgauge.plans.shards import dispatch_committed_shards, read_committed_shard_lines
+
+    tables = f"{data_dir}/odd"
+    everything = read_committed_shard_lines(spark, tables).count()
+    for job, name in ((read_committed_shard_lines, "lines"), (dispatch_committed_shards, "requests")):
+        whole = job(spark, tables).count()
+        state = os.path.join(scratch, name)
+        assert [job(spark, tables, state_dir=state).count() for _ in range(2)] == [whole, 0]
+        files = spark.read.parquet(state)
+        some = files.limit(1).collect()[0].path
+        files.where(f"path != '{some}'").write.parquet(state + "-less")
+        again = job(spark, tables, state_dir=state + "-less")
+        assert {r.path for r in again.collect()} <= {some}
+    assert everything > 0
