@@ -2,8 +2,8 @@
 
 A text starts as single characters. An agenda holds every pair of adjacent symbols whose
 concatenation is a piece, ordered by the piece's score and then from left to right; the best pair is
-merged and its new neighbours join the agenda, until it is empty. No piece of such a vocabulary has a
-word mark after another character, so words are encoded one by one.
+merged and its new neighbours join the agenda, until it is empty. Pieces that go on after the end of a
+word would forbid it, but vocabularies have none, so words are encoded one by one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.llm.segments import SegmentEncoder
+from streamgauge.llm.segments import LETTERS, MARKS, SegmentEncoder
 
 SPACE = "▁"
 
@@ -37,11 +37,12 @@ class PieceCodec:
         plain = [i for i in ids if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i))]
         self.ids = {m.id_to_piece(i): i for i in plain}
         self.rank = {m.id_to_piece(i): -m.get_score(i) for i in plain}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError(f"{model_file}: pieces cross word marks")
+        if any(re.search(f"[^{SPACE}]{SPACE}|[{LETTERS}][{MARKS}]", p) for p in self.ids):
+            raise ValueError(f"{model_file}: pieces cross the end of a word")
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.starts = m.encode("", add_bos=True), m.encode("", add_eos=True)
-        self.words = SegmentEncoder(re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall, lambda ws: map(self.merge, ws))
+        words = re.compile(f"{SPACE}*[{LETTERS}]+(?=[{MARKS}])|{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.words = SegmentEncoder(words.findall, lambda found: map(self.merge, found))
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by the agenda of adjacent pairs."""
