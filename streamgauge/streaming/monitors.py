@@ -89,10 +89,12 @@ def start_minute_partition_counts(messages: DataFrame, out_path: str, checkpoint
 def event_time_counts(messages: DataFrame, delay: str = "10 minutes", window: str = "1 minute") -> DataFrame:
     """Users per window of send time. The watermark trails the largest send time seen by
     ``delay``; a window is emitted once the watermark passes its end, and records older than the
-    watermark are dropped. Records without a send time have no window and are not counted."""
-    m = with_json_value(messages.select("value"))
-    users = m.select(send_time(F.col("_obj")).alias("sent_at"), member_text(F.col("_obj"), "email").alias("email"))
-    return (users.where(F.col("sent_at").isNotNull()).withWatermark("sent_at", delay)
+    watermark are dropped. Records without a send time have no window and are not counted, nor are
+    those sent over ``delay`` after the broker got them: one such clock would close all windows."""
+    m = with_json_value(messages.select("timestamp", "value"))
+    users = m.select("timestamp", send_time(F.col("_obj")).alias("sent_at"), member_text(F.col("_obj"), "email").alias("email"))
+    in_time = F.col("sent_at") <= F.col("timestamp") + F.expr(f"interval {delay}")
+    return (users.where(in_time).withWatermark("sent_at", delay)
             .groupBy(F.window("sent_at", window).alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("email").alias("users_approx"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
