@@ -115,19 +115,25 @@ _SPELLING = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 @lru_cache(maxsize=2)
 def byte_encoder(tokenizer_file: str) -> SegmentEncoder:
     """Encoder for a byte-level vocabulary of the tokenizers library. Plain words go straight to the
-    library's merges. Special tokens' names in a text are ordinary text."""
+    library's merges. A text that names one of the file's added tokens, such as an end marker, is left
+    to the library as a whole, which gives the token's own id."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.pre_tokenizer.add_prefix_space:
         raise ValueError(f"{tokenizer_file} is not a plain byte-level vocabulary")
-    tokenizer.encode_special_tokens = True
-    merges = tokenizer.model
+    merges, added = tokenizer.model, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def names_added(text: str) -> bool:
+        return any(t in text for t in added)
+
+    def split(text: str) -> list[str]:
+        return [text] if names_added(text) else _SEGMENTS.findall(text)
 
     def encode(segment: str) -> list[int]:
-        if _WORD.fullmatch(segment):
+        if _WORD.fullmatch(segment) and not names_added(segment):
             return [t.id for t in merges.tokenize(segment.encode().decode("latin-1").translate(_SPELLING))]
         return tokenizer.encode(segment, add_special_tokens=False).ids
 
-    return SegmentEncoder(_SEGMENTS.findall, lambda segments: map(encode, segments))
+    return SegmentEncoder(split, lambda segments: map(encode, segments))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None = None, end_id: int = 0,

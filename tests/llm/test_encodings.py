@@ -12,6 +12,7 @@ from streamgauge.llm import jobs, pieces, token_files
 
 # Made-up texts with the white space, marks and scripts that encoders treat specially.
 TEXTS = [None, "", " ", "  a  b ", "\n\t x \n\n  y", "▁", "a▁b ▁▁c", "日本語 テキスト", "😀 x", "<s> </s> <unk>", "<|endoftext|>",
+         "a<|endoftext|>b", "the end <|endoftext|> <|endoftext|><|endoftext|>\n next  one",
          "<0x41>", "a\x00b", "é ​ x", "x" * 3000, " " * 100, "ab " * 5000, "a\r\n b", "﻿x", "don't I'll", "12 345  6"]
 
 
@@ -40,7 +41,6 @@ def test_token_files_hold_every_document_in_order(docs, file_ids):
     name = jobs.tokenizer_path("byte_bpe_50k.json")
     folder, index = token_files.write_token_files(docs, name, file_ids=file_ids)
     library, want, start = Tokenizer.from_file(name), [], 0
-    library.encode_special_tokens = True
     for r in sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id, r.text is not None, (r.text or "").encode())):
         ids = np.array([*library.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4")
         want.append((r.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
