@@ -7,7 +7,7 @@ shared folder and goes on from there, so a lost executor costs no finished stage
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.llm import cotraining, decontaminate, languages, pieces, simhash
@@ -22,6 +22,12 @@ def _as_id(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("doc_id"), *columns)
 
 
+def _key() -> Column:
+    """What tells documents apart where ids may be null or shared: the id, present ones first, and a digest
+    of the text. Rows with equal keys have equal texts, so a stage judges them alike."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2("text", 256).alias("digest"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the co-trained classifier takes for junk."""
     model = cotraining.train(docs, read_table(spark, tables_dir, "labels"))
@@ -36,18 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str,
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group (4-word shingles, 4 bits). Of rows
-    that repeat an id, one stays."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, distance=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each SimHash group (4-word shingles, 4 bits), one without
+    an id only if the whole group has none. Of rows that repeat both id and text, one stays."""
+    groups = simhash.near_duplicate_groups(docs.select(_key().alias("doc_id"), "text"), shingle_words=4, distance=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_key")).distinct()
+    keyed = docs.withColumn("row_key", _key())
+    return keyed.join(first, F.col("row_key") == F.col("first_key"), "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, edited by up to a fifth."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    leaks = decontaminate.find_leaks(docs.select(_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.withColumn("row_key", _key()).join(leaked, F.col("row_key") == F.col("leaked_key"), "left_anti").drop("row_key")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,3 +31,18 @@ def test_no_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, f"{data_dir}/odd").checkpoint()
     assert docs.collect() == []
+
+
+def test_null_and_shared_ids_cost_no_other_document(spark, data_dir):
+    # Made-up documents without an id or with a shared one: copies, a benchmark leak and clean texts.
+    tables = f"{data_dir}/sf0.001"
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").first().text
+    clean = [" ".join(f"{w}{i}" for i in range(40)) for w in ("apple", "river", "stone", "cloud", "paper")]
+    rows = [(None, clean[0]), (None, clean[0]), (None, clean[1]), (7, clean[1]), (None, clean[2]), (7, clean[3]), (7, clean[4]),
+            (None, item), (7, f"{clean[0][:30]} {item}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.limit(7), tables)
+    assert once.columns == docs.columns
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[0], *rows[3:7]], key=str)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([*rows[:7], rows[9]], key=str)
