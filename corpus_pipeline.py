@@ -34,11 +34,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return cotraining.score_documents(_as_id(docs, "text", "lang", "source"), model).where(cotraining.is_good()).select("doc_id.*")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, min_score: float = 0.1) -> DataFrame:
-    """Drop documents without a letter, and those that resemble none of the corpus's languages."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, min_score: float = 0.1, enough_ngrams: int = 32) -> DataFrame:
+    """Drop documents without a letter, and those that resemble none of the corpus's languages. Texts of
+    fewer than ``enough_ngrams`` different n-grams may score low in a known language, so they stay."""
     model = languages.train(docs)
     found = languages.identify(_as_id(docs, "text"), model)
-    return found.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= min_score)).select("doc_id.*")
+    known = (F.col("score") >= min_score) | (F.col("n_ngrams") < enough_ngrams)
+    return found.where((F.col("lang_pred") != languages.UNDETERMINED) & known).select("doc_id.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ class TextVectors:
 
     def __init__(self, size: int = SIZE, n: int = NGRAM) -> None:
         self.size, self.n = size, n
+        #: How many different n-grams the last text had.
+        self.distinct = 0
         self.rows: dict[int, int] = {}
         # For each place in an n-gram, the letters' vectors rotated by it.
         self.letters = np.zeros((n, 0, size), np.int8)
@@ -49,6 +51,7 @@ class TextVectors:
         codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
         codes = np.concatenate(([0], np.where(self.is_letter[codes], codes, 0), [0]))
         codes = codes[np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))]
+        self.distinct = 0
         if len(codes) < self.n:
             return None
         if len(self.rows) > 20_000:  # many scripts in one process: start over, vectors stay the same
@@ -59,6 +62,7 @@ class TextVectors:
         for k in range(self.n):
             keys = keys * len(seen) + places[k : len(codes) - self.n + 1 + k]
         grams, counts = np.unique(keys, return_counts=True)
+        self.distinct = len(grams)
         total = np.zeros(self.size, np.float32)
         for at in range(0, len(grams), _BLOCK):
             left, bound = grams[at : at + _BLOCK], np.int8(1)
@@ -116,7 +120,8 @@ def train(docs: DataFrame, learn: Column | None = None, at_most: int = 50_000, s
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, lang_pred, score)`` of every row from its whole text; ``score`` is the cosine.
+    """``(doc_id, lang_pred, score, n_ngrams)`` of every row from its whole text; ``score`` is the cosine.
+    It is small in any language for a text with few different n-grams, which ``n_ngrams`` counts.
 
     A null text, and one without a letter, gives ``und`` and 0. Repeated rows and null ids stay;
     extra columns are ignored."""
@@ -124,12 +129,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = TextVectors(model.prototypes.shape[1], model.n)
         for b in batches:
-            found = [model.predict(vectors(t.as_py())) for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
+            found = [(*model.predict(vectors(t.as_py())), vectors.distinct) for t in b.column(1)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                                              pa.array([f[2] for f in found], pa.int64())], ["doc_id", "lang_pred", "score", "n_ngrams"])
 
     kept = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string"))
-    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, n_ngrams long")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -46,3 +46,13 @@ def test_null_and_shared_ids_cost_no_other_document(spark, data_dir):
     assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[0], *rows[3:7]], key=str)
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables)
     assert sorted(map(tuple, left.collect()), key=str) == sorted([*rows[:7], rows[9]], key=str)
+
+
+def test_short_documents_are_not_taken_for_an_unknown_language(spark, data_dir):
+    # Made-up texts: a rare name alone, a long text in a script that no labelled document has, no letter.
+    given = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", "lang")
+    unknown = "".join(chr(0x3B1 + i * i % 23) + " " * (i % 7 == 0) for i in range(400))
+    rows = [(-1, "Qwyxzk.", None), (-2, unknown, None), (-3, "42", None)]
+    docs = given.unionByName(spark.createDataFrame(rows, given.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, f"{data_dir}/sf0.001")
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-1]
