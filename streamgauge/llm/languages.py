@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.llm.samples import bounded_sample
+from streamgauge.llm.samples import bounded_sample_each
 
 UNDETERMINED = "und"
 SIZE = 1024
@@ -93,12 +93,12 @@ class LanguageModel:
 
 def train(docs: DataFrame, learn: Column | None = None, at_most: int = 50_000, size: int = SIZE, n: int = NGRAM,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Prototypes of the languages in ``lang_col``, from about ``at_most`` of the rows that meet
-    ``learn``. Texts count by unit-length vectors, so a long one weighs no more than a short one.
+    """Prototypes of the languages in ``lang_col``, from the rows that meet ``learn``: about
+    ``at_most`` of each language, so a rare one is learned from all it has in a table of any size. Texts count by unit-length vectors, so a long one weighs no more than a short one.
     Rows with a null language or a text without letters teach nothing."""
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         F.col(lang_col).alias("lang"), (F.lit(True) if learn is None else learn).alias("learn"))
-    known = bounded_sample(known.where("learn and lang is not null"), "doc_id", at_most)
+    known = bounded_sample_each(known.where("learn and lang is not null"), "lang", ["doc_id", "text"], at_most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, sums = TextVectors(size, n), {}

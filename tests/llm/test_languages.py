@@ -37,3 +37,12 @@ def test_vectors_add_up_bound_letters():
     def bind(*ls):
         return np.prod([np.roll(v, 2 - i) for i, v in enumerate(ls)], axis=0)
     assert (a == bind(blank, x, y) + bind(x, y, blank)).all()
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Made-up rows: 2,000 in one language, one in another.
+    rows = [(i, f"the then there {'abcdefghij'[i % 10]}", "en") for i in range(2000)] + [(5000, "日本語", "ja")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.train(docs, at_most=50)
+    assert model.languages == ["en", "ja"]
+    assert [r.lang_pred for r in languages.identify(docs.where("doc_id >= 1999"), model).orderBy("doc_id").collect()] == ["en", "ja"]
