@@ -4,8 +4,9 @@ Edit distance is hard to search by, Hamming distance is easy. A random walk turn
 repeats each word of a sequence a random number of times, decided by a random bit for every step and word,
 so after an insertion or deletion two walks soon fall into step again and mostly emit equal words. Windows
 of a document whose walks agree with an item's at a few sampled steps are candidates. Walks and samples are
-repeated until edited copies of the items themselves are found with the wanted recall. Candidates are then
-verified by their exact edit distance in words.
+repeated until edited copies of the items themselves are found with the wanted recall. Long items are
+searched for by short parts of them, as walks over many edits rarely stay in step. Candidates are then
+verified by the exact edit distance of the whole item in words.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 SAMPLED = 3
 MIN_WORDS = 5
+#: Items of so many words are searched for by parts of ``PART`` words. With at least eight parts, some have
+#: no more than their share of the edits and an unedited first word.
+LONG = 512
+PART = 64
 _WORDS = re.compile(r"\w+")
 
 
@@ -47,10 +52,10 @@ class Vocabulary(dict):
 
 @dataclass
 class _Walks:
-    """Repeated walks and samples for the items of one length class (n to 2 n - 1 words)."""
+    """Repeated walks and samples for the parts of one length class (n to 2 n - 1 words)."""
 
     steps: int
-    items: list[int]
+    parts: list[int]
     repeats: list[tuple[np.ndarray, ...]] = field(default_factory=list)
 
     def keys(self, x: np.ndarray, starts: np.ndarray, bits: np.ndarray, sampled: np.ndarray,
@@ -80,28 +85,35 @@ class ItemIndex:
     texts: list[np.ndarray]
     classes: list[_Walks]
     sets: list[frozenset[int]]
+    #: Item and first word of each part that is searched for, and its words; a short item is one part.
+    places: list[tuple[int, int]]
+    parts: list[np.ndarray]
 
     @classmethod
-    def build(cls, items: list[tuple], similarity: float, recall: float, most_repeats: int = 200) -> ItemIndex:
+    def build(cls, items: list[tuple], similarity: float, recall: float) -> ItemIndex:
         vocabulary = Vocabulary()
         found = [(i, np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in ws], np.int64))
                  for i, t in items if len(ws := words(t)) >= MIN_WORDS]
-        index = cls([i for i, _ in found], similarity, vocabulary, [t for _, t in found], [], [frozenset(t.tolist()) for _, t in found])
+        places = [(k, at) for k, (_, t) in enumerate(found)
+                  for at in ((*range(0, len(t) - PART, PART), len(t) - PART) if len(t) >= LONG else (0,))]
+        parts = [found[k][1][at : at + PART] if len(found[k][1]) >= LONG else found[k][1] for k, at in places]
+        index = cls([i for i, _ in found], similarity, vocabulary, [t for _, t in found], [],
+                    [frozenset(t.tolist()) for _, t in found], places, parts)
         by_class: dict[int, list[int]] = defaultdict(list)
-        for k, t in enumerate(index.texts):
+        for k, t in enumerate(parts):
             by_class[len(t).bit_length()].append(k)
         rng = np.random.default_rng(7)
         for length, members in sorted(by_class.items()):
             walks = _Walks(2 << (length - 1), members)
             index.classes.append(walks)
             room = np.zeros(walks.steps + 1, np.int64)
-            edited = [(k, index._edited(index.texts[k], rng)) for k in members for _ in range(max(2, 200 // len(members)))]
-            own = np.concatenate([x for k in members for x in (index.texts[k], room)])
+            edited = [(k, index._edited(parts[k], rng)) for k in members for _ in range(max(2, 200 // len(members)))]
+            own = np.concatenate([x for k in members for x in (parts[k], room)])
             copies = np.concatenate([x for _, t in edited for x in (t, room)])
-            starts = np.cumsum([0, *(len(index.texts[k]) + len(room) for k in members)])[:-1]
+            starts = np.cumsum([0, *(len(parts[k]) + len(room) for k in members)])[:-1]
             copy_starts = np.cumsum([0, *(len(t) + len(room) for _, t in edited)])[:-1]
             owner, hit = np.searchsorted(members, [k for k, _ in edited]), np.zeros(len(edited), bool)
-            while hit.mean() < recall and len(walks.repeats) < most_repeats:
+            while hit.mean() < recall:
                 bits = rng.integers(0, 2, (walks.steps, len(vocabulary) + 1))
                 bits[:, 0] = 1
                 sampled = np.sort(rng.choice(walks.steps, min(SAMPLED, walks.steps), replace=False))
@@ -123,9 +135,13 @@ class ItemIndex:
 
     def distance(self, k: int, window: np.ndarray) -> tuple[int, int]:
         """Fewest word edits between item ``k`` and a beginning of the window, and its length."""
-        item = self.texts[k]
+        return self._distance(self.texts[k], window)
+
+    @staticmethod
+    def _distance(item: np.ndarray, window: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
+        """The same for any words; with ``anywhere``, between the item and any passage, and where that ends."""
         place = np.arange(len(window) + 1)
-        row = place.copy()
+        row = place * (not anywhere)
         for n, w in enumerate(item, 1):
             new = np.concatenate(([n], np.minimum(row[1:] + 1, row[:-1] + (window != w))))
             row = np.minimum.accumulate(new - place) + place  # insertions run along the row
@@ -145,7 +161,7 @@ class ItemIndex:
             # Only windows with as many of the benchmark's words as a match needs can hold one.
             size = int(begins[-1])
             possible = np.zeros(size, bool)
-            for n in {len(self.texts[k]) for k in c.items}:
+            for n in {len(self.parts[k]) for k in c.parts}:
                 edits = allowed(n, self.similarity)
                 possible |= seen[n + edits : n + edits + size] - seen[:size] >= n - edits
             possible[(begins[1:, None] - 1 - np.arange(room)).ravel()] = False  # between documents
@@ -161,14 +177,29 @@ class ItemIndex:
     def _verified(self, x: np.ndarray, begins: np.ndarray, found: dict[tuple[int, int], int]) -> list[tuple[int, int, int, int, int]]:
         """Candidates within the similarity; of those of an item that overlap, the one with fewest edits."""
         out: list[tuple[int, int, int, int, int]] = []
-        for k, start in sorted(found):
-            most = allowed(len(self.texts[k]), self.similarity)
-            window = x[start : start + len(self.texts[k]) + most]
-            if sum(map(self.sets[k].__contains__, window.tolist())) < len(self.texts[k]) - most:
+        tried = None
+        for k, first, start, p in sorted((self.places[p][0], start - self.places[p][1], start, p) for p, start in found):
+            item, most = self.texts[k], allowed(len(self.texts[k]), self.similarity)
+            whole = len(self.parts[p]) == len(item)
+            if not whole:
+                # Some part has no more than its share of the edits, and one comparison of the item finds its best passage.
+                if (k, first) == tried or out and out[-1][1] == k and 0 <= start - int(begins[out[-1][0]]) - out[-1][2] < out[-1][3]:
+                    continue
+                few = allowed(PART, self.similarity)
+                near = x[start : start + PART + few]
+                if sum(map(set(self.parts[p].tolist()).__contains__, near.tolist())) < PART - few or self._distance(self.parts[p], near)[0] > few:
+                    continue
+                tried, start = (k, first), max(0, first - most)
+            window = x[start : max(0, first) + len(item) + most]
+            if sum(map(self.sets[k].__contains__, window.tolist())) < len(item) - most:
                 continue  # too few of the item's words for any order of them to match
-            edits, length = self.distance(k, window)
+            edits, length = self._distance(item, window, anywhere=not whole)
             if edits > most:
                 continue
+            if not whole:  # length is where the passage ends: compare backwards from there
+                end = start + length
+                length = self._distance(item[::-1], window[:length][::-1])[1]
+                start = end - length
             doc = int(np.searchsorted(begins, start, "right")) - 1
             match = (doc, k, start - int(begins[doc]), length, edits)
             if out and out[-1][:2] == match[:2] and match[2] < out[-1][2] + out[-1][3]:

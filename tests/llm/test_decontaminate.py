@@ -55,6 +55,26 @@ def test_planted_items_are_found(spark):
                 assert (found[d, i].first_word, found[d, i].n_words, found[d, i].edits) == (at, len(items[i]), 0)
 
 
+def test_long_items_are_found_at_the_promised_rate():
+    """Made-up items of up to 2,000 words, a fifth of them edited, inside made-up documents."""
+    rng = random.Random(5)
+    lexicon = [f"w{i}" for i in range(3000)]
+    weights = [1 / (i + 1) for i in range(3000)]
+    items = [(n * 100 + i, rng.choices(lexicon, weights, k=n)) for n in (600, 1500, 2000) for i in range(2)]
+    index = decontaminate.ItemIndex.build([(i, " ".join(w)) for i, w in items], 0.8, 0.95)
+    docs = []
+    for _, words in items:
+        copy = list(words)
+        for _ in range(decontaminate.allowed(len(words), 0.8)):
+            at, kind = rng.randrange(1, len(copy)), rng.randrange(3)
+            copy[at:at + (kind != 0)] = ["changed"] * (kind != 1)
+        docs += [["before"] * 30 + copy + ["after"] * 30, ["before"] * 30 + words + ["after"] * 30]
+    found = {(d, k): place for d, k, *place in index.search(docs)}
+    assert sum((2 * k, k) in found for k in range(len(items))) >= 0.95 * len(items)
+    assert all(found[2 * k + 1, k] == [30, len(w), 0] for k, (_, w) in enumerate(items))
+    assert all(d // 2 == k for d, k in found)
+
+
 def test_odd_rows(spark):
     item = "one two three four five six"
     docs = spark.createDataFrame([(1, None), (1, None), (2, ""), (None, f"x {item}"), (3, item), (3, item), (4, "y " * 90_000 + item + " z " + item)],
