@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamgauge.llm import cotraining, decontaminate, languages, pieces, rules, simhash, token_files
+from streamgauge.llm import cotraining, decontaminate, languages, pieces, rules, secret_scan, simhash, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -56,3 +57,13 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the passages of all documents that repeat a benchmark item, edited by up to a fifth."""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find secrets in all documents: how many of each basic kind, a digest of their places, and all places."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    basic = [r.kind for r in secret_scan.BASE_RULES]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in basic]
+    places = secret_scan.describe(F.filter("spans", lambda s: s["kind"].isin(basic)))
+    return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), secret_scan.describe(F.col("spans")).alias("spans"))
