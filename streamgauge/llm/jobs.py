@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.llm import cotraining, decontaminate, languages, pieces, rules, secret_scan, simhash, token_files
+from streamgauge.llm import cotraining, decontaminate, languages, pieces, rules, secret_scan, simhash, token_alignment, token_files
 from streamgauge.plans.tables import read_table
 
 
@@ -67,3 +67,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in basic]
     places = secret_scan.describe(F.filter("spans", lambda s: s["kind"].isin(basic)))
     return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), secret_scan.describe(F.col("spans")).alias("spans"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the byte-level and the SentencePiece tokens of all documents; counts, and a digest of the groups."""
+    found = token_alignment.align_tokenizations(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                                tokenizer_path("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
