@@ -71,6 +71,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align the byte-level and the SentencePiece tokens of all documents; counts, and a digest of the groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     found = token_alignment.align_tokenizations(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
-                                                tokenizer_path("piece_bpe_32k.model"))
-    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+                                                tokenizer_path("piece_bpe_32k.model"), groups=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")

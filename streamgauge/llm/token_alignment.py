@@ -26,7 +26,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,7 +35,7 @@ from streamgauge.llm.segments import LETTERS
 from streamgauge.sources.files import write_table
 
 #: A block is closed once its documents have this many pieces.
-BLOCK_PIECES = 200_000
+BLOCK_PIECES = 500_000
 #: Once so many pieces are remembered, all are forgotten before the next block.
 REMEMBERED = 500_000
 #: How byte-level vocabularies of the tokenizers library cut texts before merging.
@@ -167,12 +168,26 @@ def aligner(tokenizer_file: str, model_file: str) -> Aligner:
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed by byte planes, as most are small."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _block_type(id_type: pa.DataType) -> pa.Schema:
-    """Rows of documents (id, counts and the places of their pieces in the block) and one row for
-    all pieces of the block: their groups, links and, for each pair of ids, how many links join it."""
-    numbers, texts = pa.list_(pa.int64()), pa.list_(pa.string())
-    return pa.schema([("block", pa.string()), ("doc_id", id_type), *((c, pa.int64()) for c in _COUNTS), ("used", pa.binary()),
-                      ("pairs", numbers), ("times", numbers), ("groups", texts), ("sizes", pa.binary()), ("links", pa.binary())])
+    """Rows of documents (place in the block, id, counts, groups as text) and one row for their pieces:
+    the pieces of each document, the links of each piece and, for each pair of ids, how many links join it."""
+    numbers = pa.list_(pa.int64())
+    return pa.schema([("block", pa.string()), ("place", pa.int32()), ("doc_id", id_type), *((c, pa.int64()) for c in _COUNTS), ("groups", pa.string()),
+                      ("pairs", numbers), ("times", numbers), *((c, pa.binary()) for c in _PACKED)])
+
+
+#: Pieces of each document: how many, and which; links of each piece: how many, and the place of their pair.
+_PACKED = ["used", "pieces", "linked", "links"]
 
 
 def _block_rows(found: Aligner, block: str, ids: list[pa.Array], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -181,43 +196,43 @@ def _block_rows(found: Aligner, block: str, ids: list[pa.Array], texts: list[np.
     def rows(n: int, **columns: pa.Array | list) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * n), f.type) for f in kind], schema=kind)
 
-    sizes, used = np.array(list(map(len, texts))), np.concatenate(texts)
-    whole = sums(found.numbers[used, 0] == 0, sizes) == 0
-    used, sizes = used[np.repeat(whole, sizes)], np.where(whole, sizes, 0)
-    pieces, used = np.unique(used, return_inverse=True)
-    numbers = found.numbers[pieces]
-    yield rows(len(texts), block=[block] * len(texts), doc_id=pa.concat_arrays(ids),
-               used=[u.astype("<i4").tobytes() for u in np.split(used, np.cumsum(sizes)[:-1])],
-               **{c: sums(numbers[used, k], sizes) for k, c in enumerate(_COUNTS)})
-    size = numbers[:, 3]
-    first = np.cumsum(found.numbers[:, 3])[pieces] - size
-    links = found.links[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)]
+    used, pieces = np.array(list(map(len, texts))), np.concatenate(texts)
+    whole = sums(found.numbers[pieces, 0] == 0, used) == 0
+    pieces, used = pieces[np.repeat(whole, used)], np.where(whole, used, 0)
+    ends, ids = np.cumsum(used), pa.concat_arrays(ids)
+    for i in range(0, len(used), 1024):
+        some = slice(i, i + 1024)
+        first, n = int(ends[i] - used[i]), used[some]
+        counts, names = found.numbers[pieces[first : first + n.sum()]], [found.groups[k] for k in pieces[first : first + n.sum()].tolist()]
+        cuts = (ends[some] - first).tolist()
+        yield rows(len(n), block=[block] * len(n), place=range(i, i + len(n)), doc_id=ids[some], groups=[";".join(names[j:k]) for j, k in zip([0, *cuts], cuts)],
+                   **{c: sums(counts[:, k], n) for k, c in enumerate(_COUNTS)})
+    known, pieces = np.unique(pieces, return_inverse=True)
+    linked = found.numbers[known, 3]
+    first = np.cumsum(found.numbers[:, 3])[known] - linked
+    links = found.links[np.arange(linked.sum()) + np.repeat(first - np.cumsum(linked) + linked, linked)]
     pairs, links = np.unique(links, return_inverse=True)
-    times = np.bincount(links, np.repeat(np.bincount(used, minlength=len(pieces)), size), len(pairs)).astype(np.int64)
-    yield rows(1, block=[block], pairs=[pairs], times=[times], groups=[[found.groups[i] for i in pieces]],
-               sizes=[size.astype("<i4").tobytes()], links=[links.astype("<i4").tobytes()])
+    times = np.bincount(links, np.repeat(np.bincount(pieces, minlength=len(known)), linked), len(pairs)).astype(np.int64)
+    yield rows(1, block=[block], pairs=[pairs], times=[times], **{c: [pack(x)] for c, x in zip(_PACKED, (used, pieces, linked, links))})
 
 
 def _finish(rows: pa.Table) -> pa.Table:
     """The documents of a block with the counts of their links."""
-    docs, known, counts = (rows.filter(pc.is_valid(rows[c])) for c in ("used", "links", "at"))
-    order = np.argsort(counts["at"].to_numpy())
-    sizes, links = (np.frombuffer(known[c][0].as_py(), "<i4") for c in ("sizes", "links"))
-    per_piece = [sums(counts[c].to_numpy()[order][links], sizes) for c in ("best", "total")]
-    used = [np.frombuffer(u, "<i4") for u in docs["used"].to_pylist()]
-    sizes, places, groups = np.array(list(map(len, used))), np.concatenate(used), known["groups"][0].as_py()
-    found = [pa.array(sums(values[places], sizes), pa.int64()) for values in per_piece]
-    text = pa.array([";".join(map(groups.__getitem__, u.tolist())) for u in used], pa.string())
-    return pa.table([docs["doc_id"], *(docs[c] for c in _COUNTS), *found, text], ["doc_id", *_COUNTS, "n_best", "count_sum", "groups"])
+    docs, known, counts = (rows.filter(pc.is_valid(rows[c])) for c in ("place", "links", "at"))
+    docs, order = docs.sort_by("place"), np.argsort(counts["at"].to_numpy())
+    used, pieces, linked, links = (unpack(known[c][0].as_py()) for c in _PACKED)
+    found = [pa.array(sums(sums(counts[c].to_numpy()[order][links], linked)[pieces], used), pa.int64()) for c in ("best", "total")]
+    return pa.table([docs["doc_id"], *(docs[c] for c in _COUNTS), *found, docs["groups"]], ["doc_id", *_COUNTS, "n_best", "count_sum", "groups"])
 
 
 def align_tokenizations(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-                        block_pieces: int = BLOCK_PIECES) -> DataFrame:
+                        groups: Column | None = None, block_pieces: int = BLOCK_PIECES) -> DataFrame:
     """Per row ``doc_id``, its tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum``
     and ``groups``. A link's count is the number of links in all rows that join the same two ids.
     ``count_sum`` adds up the counts of the row's links; ``n_best`` is how many of them have the highest
     count that their b id has with any partner. ``groups`` is text, ``a1,a2|b1;a3|b2,b3``: the ids of
-    both sides in order.
+    both sides in order. It is several times as long as the row's text and is stored until all counts are
+    known; an expression of it, such as a digest, can be given as ``groups`` to be kept instead.
 
     Null and empty texts have no tokens, nor have texts that the tokens of a side do not spell exactly.
     Repeated rows and null ids stay as they are; extra columns are ignored.
@@ -244,8 +259,9 @@ def align_tokenizations(docs: DataFrame, tokenizer_file: str, model_file: str, i
 
     kind = kept.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in _COUNTS)
-    rows = write_table(kept.mapInArrow(run, f"block string, doc_id {kind}, {counts}, used binary, pairs array<long>, times array<long>, "
-                                            "groups array<string>, sizes binary, links binary"), name="token-blocks")
+    rows = kept.mapInArrow(run, f"block string, place int, doc_id {kind}, {counts}, groups string, pairs array<long>, times array<long>, "
+                                f"{' binary, '.join(_PACKED)} binary")
+    rows = write_table(rows if groups is None else rows.withColumn("groups", groups.cast("string")), name="token-blocks")
     links = rows.where("pairs is not null")
     totals = write_table(links.select(F.inline(F.arrays_zip("pairs", "times"))).groupBy(F.col("pairs").alias("pair"))
                          .agg(F.sum("times").alias("total")), name="token-pairs")
