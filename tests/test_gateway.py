@@ -57,14 +57,15 @@ def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch
     import os
 
     from streamgauge.plans.gateway import explode_requests, gateway_ingest_requests
+    from streamgauge.sources.topic_log import FolderTopic
 
-    topic, events = os.path.join(scratch, "topic"), os.path.join(scratch, "events")
+    topic, events = FolderTopic(os.path.join(scratch, "topic")), os.path.join(scratch, "events")
     receipts = {r.request_id: r for r in gateway_ingest_requests(spark, f"{data_dir}/odd", topic, events).collect()}
     bodies = {r.request_id: r.body for r in spark.read.parquet(f"{data_dir}/odd/gateway_requests.parquet").collect()}
     assert receipts.keys() == bodies.keys()
     accepted = {i: json.loads(bodies[i]) for i, r in receipts.items() if r.status == 200}
     published = {}
-    for r in spark.read.parquet(topic).collect():
+    for r in topic.read(spark).collect():
         published.setdefault(r.partition, {})[r.offset] = json.loads(bytes(r.value))
     runs = [[m for _, m in sorted(p.items())] for p in published.values()]
     for i, elements in accepted.items():
