@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.config import BODY_LIMIT_BYTES, cut_lineage
+from streamgauge.config import BODY_LIMIT_BYTES
 from streamgauge.functions.json import as_json, json_kind
 from streamgauge.operators.settle import settle, with_strict_json
 
@@ -67,21 +67,32 @@ def accepted_counts(requests: DataFrame) -> DataFrame:
     return small.dropDuplicates(["request_id"])
 
 
-#: So many surplus copies are sent to every executor; beyond that they are removed by a shuffle.
-BROADCAST_COPIES = 1_000_000
+#: Size of the filter of repeated ids: 8 MB, whatever the number of requests. Each of Spark's bitmaps has 32,768 bits.
+FILTER_BITS, BITMAP_BITS = 1 << 26, 1 << 15
 
 
-def drop_copies(requests: DataFrame, place: str) -> DataFrame:
-    """Requests without the further copies of a repeated ``request_id``.
+def _repeated_id_filter(requests: DataFrame, bits: int) -> DataFrame:
+    """``(_map, _bits)``: bitmaps that hold, by hash, every ``request_id`` found on two or more rows."""
+    repeated = requests.where("request_id is not null").groupBy("request_id").count().where("count > 1")
+    place = F.pmod(F.xxhash64("request_id"), F.lit(bits))
+    return (repeated.select(F.floor(place / BITMAP_BITS).alias("_map"), (place % BITMAP_BITS).alias("_place"))
+            .groupBy("_map").agg(F.bitmap_construct_agg("_place").alias("_bits")))
 
-    ``place`` names a column that tells rows apart, such as file and position; it is dropped. Copies are
-    found from ids and places alone, so bodies stay where they are."""
-    ids = requests.select("request_id", place)
-    repeated = ids.groupBy("request_id").agg(F.min(place).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    surplus = cut_lineage(ids.join(repeated, "request_id").where(F.col(place) != F.col("_first")).select(place))
-    if surplus.count() <= BROADCAST_COPIES:
-        surplus = F.broadcast(surplus)
-    return requests.join(surplus, place, "left_anti").drop(place)
+
+def drop_copies(requests: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Each ``request_id`` once. Rows with equal ids must be equal; rows without an id all stay.
+
+    Only rows whose id is in a filter of the repeated ids are shuffled. The filter has a fixed size: the
+    more ids are repeated, the more other rows are shuffled as well, but bodies of requests that the
+    filter can rule out stay where they are."""
+    place = F.pmod(F.xxhash64("request_id"), F.lit(filter_bits))
+    marked = (requests.withColumn("_map", F.floor(place / BITMAP_BITS))
+              .join(F.broadcast(_repeated_id_filter(requests, filter_bits)), "_map", "left"))
+    # A bitmap is a binary value, lowest bit first.
+    byte = F.conv(F.hex(F.substring("_bits", (place % BITMAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.col("request_id").isNotNull() & F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0, F.lit(False))
+    marked = marked.withColumn("_held", held).drop("_map", "_bits")
+    return marked.where(~F.col("_held")).drop("_held").unionByName(marked.where("_held").drop("_held").dropDuplicates(["request_id"]))
 
 
 def explode_accepted(requests: DataFrame) -> DataFrame:

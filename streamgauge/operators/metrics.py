@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgauge.config import cut_lineage, interval_seconds
+from streamgauge.config import cut_lineage, interval_micros, interval_seconds
 from streamgauge.functions.json import json_kind, member_double, member_long, utf8_text
-from streamgauge.functions.time import micros
+from streamgauge.functions.time import floor_time, micros, seconds_between
 from streamgauge.operators.ordered import interval_bucket_join, sorted_positions
 from streamgauge.operators.settle import settle, with_strict_json
 
@@ -140,3 +140,29 @@ def capped_batches(messages: DataFrame, cap: int, interval_us: int, origin_us: i
                     "count", F.col("backlog").cast("bigint").alias("backlog"),
                     (F.col("mn") / F.lit(1e6)).alias("min_latency"), (F.col("mx") / F.lit(1e6)).alias("max_latency"),
                     (F.col("sm").cast("double") / F.col("nt") / F.lit(1e6)).alias("avg_latency")))
+
+
+#: Size of a latency summary: ranks are off by about 0.1 %, and up to so many latencies are kept exactly.
+SUMMARY_K = 4096
+
+
+def latency_summaries(stored: DataFrame, k: int = SUMMARY_K) -> DataFrame:
+    """One quantile sketch per consumer batch, the documents with one ``created_at``: ``created_at``,
+    ``timed`` (documents with a latency) and ``latencies``. A sketch grows no further than ``k`` allows."""
+    timed = stored.where("sent_at is not null and created_at is not null").select("created_at", seconds_between("created_at", "sent_at").alias("latency"))
+    return timed.groupBy("created_at").agg(F.count("*").alias("timed"), F.kll_sketch_agg_double("latency", k).alias("latencies"))
+
+
+def rolling_percentiles(summaries: DataFrame, window: str = "1 hour", step: str = "5 minutes",
+                        quantiles: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Latency percentiles of the batches in each ``window`` that ends at a multiple of ``step``, from batch
+    summaries alone: ``window_end``, ``timed`` and ``p50``, ``p95``, ... Summaries are merged by step first, so
+    that overlapping windows merge a few of them each. ``window`` must be a multiple of ``step``."""
+    step_us, steps = interval_micros(step), interval_micros(window) // interval_micros(step)
+    if steps * step_us != interval_micros(window):
+        raise ValueError(f"{window} is not a multiple of {step}")
+    merged = [F.sum("timed").alias("timed"), F.kll_merge_agg_double("latencies").alias("latencies")]
+    by_step = summaries.groupBy(floor_time("created_at", step_us).alias("step")).agg(*merged)
+    ends = F.transform(F.sequence(F.lit(step_us), F.lit(steps * step_us), F.lit(step_us)), lambda us: F.timestamp_micros(micros("step") + us))
+    windows = by_step.select(F.explode(ends).alias("window_end"), "timed", "latencies").groupBy("window_end").agg(*merged)
+    return windows.select("window_end", "timed", *[F.kll_sketch_get_quantile_double("latencies", F.lit(q)).alias(f"p{q * 100:g}") for q in quantiles])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.functions.time import WIRE_TIMESTAMP_PATTERN, micros, utc_hour
+from streamgauge.operators.metrics import latency_summaries, rolling_percentiles
 from streamgauge.plans.tables import read_table
 from streamgauge.sources.files import write_json_values, write_table
 from streamgauge.config import shared_work_dir
@@ -58,6 +59,14 @@ def hourly_store_latency(spark: SparkSession, tables_dir: str, late_seconds: flo
         F.count_if(F.col("lat") > late_seconds).alias("late"))
 
 
+def rolling_hour_latency(spark: SparkSession, tables_dir: str, window: str = "1 hour", step: str = "5 minutes",
+                         summaries_path: str | None = None) -> DataFrame:
+    """Latency percentiles over the last hour, every five minutes. One small summary per consumer batch is
+    written (to ``summaries_path`` or a new folder); the percentiles are read from these alone."""
+    summaries = write_table(latency_summaries(_store(spark, tables_dir)), summaries_path, "latency_summaries")
+    return rolling_percentiles(summaries, window, step)
+
+
 def redacted_rows(store: DataFrame) -> DataFrame:
     """Documents without the password column, each with its end-to-end latency."""
     return store.select("_id", "name", "age", "email", "city", "sent_at", "created_at",

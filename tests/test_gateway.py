@@ -47,8 +47,7 @@ def test_explode_round_trip_and_duplicates(spark):
     body = '[{"name":"a","age":1},5,null,"x",[1,2],{}]'
     df = requests(spark, [("application/json", body), ("application/json", "[]")])
     df = df.unionByName(df.limit(1))  # the log repeats a request row
-    distinct = gateway.drop_copies(df.withColumn("place", F.monotonically_increasing_id()), "place")
-    rows = gateway.explode_accepted(distinct).orderBy("request_id", "pos").collect()
+    rows = gateway.explode_accepted(gateway.drop_copies(df)).orderBy("request_id", "pos").collect()
     assert [r.pos for r in rows] == list(range(6))
     assert [json.loads(r.element) for r in rows] == json.loads(body)
 
@@ -56,7 +55,7 @@ def test_explode_round_trip_and_duplicates(spark):
 def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch):
     import os
 
-    from streamgauge.plans.gateway import explode_requests, gateway_ingest_requests
+    from streamgauge.plans.gateway import gateway_ingest_requests
     from streamgauge.sources.topic_log import FolderTopic
 
     topic, events = FolderTopic(os.path.join(scratch, "topic")), os.path.join(scratch, "events")
@@ -73,5 +72,13 @@ def test_published_messages_and_events_can_be_read_back(spark, data_dir, scratch
     assert sum(map(len, runs)) == sum(map(len, accepted.values()))
     got = [(r["count"], [json.loads(x) for x in r.samples]) for r in spark.read.parquet(events).collect()]
     assert sorted(json.dumps(g, sort_keys=True) for g in got) == sorted(json.dumps((len(e), e[-1:]), sort_keys=True) for e in accepted.values())
-    plan = explode_requests(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
-    assert not any("Exchange hash" in line for line in plan.splitlines())
+
+
+def test_only_repeated_requests_are_shuffled(spark):
+    ids = [None, None, *map(str, range(3000)), *map(str, range(0, 3000, 7)), *["5"] * 50]
+    rows = spark.createDataFrame([(i, f"body of {i}") for i in ids], "request_id string, body string")
+    for bits in (1 << 15, 1 << 26):  # nearly full, and nearly empty
+        got = [tuple(r) for r in gateway.drop_copies(rows, bits).collect()]
+        assert sorted(got, key=str) == sorted([(None, "body of None")] * 2 + [(str(i), f"body of {i}") for i in range(3000)], key=str)
+    branches = gateway.drop_copies(rows)._jdf.queryExecution().optimizedPlan().children().mkString("|||").split("|||")
+    assert [any("Aggregate" in line and "body" in line for line in b.splitlines()) for b in branches] == [False, True]
