@@ -24,18 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from streamgauge.sources.files import write_table
+
 SAMPLED = 3
 MIN_WORDS = 5
 #: Items of so many words are searched for by parts of ``PART`` words. With at least eight parts, some have
 #: no more than their share of the edits and an unedited first word.
 LONG = 512
 PART = 64
-_WORDS = re.compile(r"\w+")
+#: Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORDS, _MIXED_WORDS = re.compile(r"\w+"), re.compile(rf"[^\W{_UNSPACED}]+|(?=\w)[{_UNSPACED}]")
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters, digits and underscores in lower case."""
-    return _WORDS.findall((text or "").lower())
+    """Runs of letters, digits and underscores in lower case; in scripts without spaces between words,
+    single letters."""
+    text = (text or "").lower()
+    return (_MIXED_WORDS if _ANY_UNSPACED.search(text) else _WORDS).findall(text)
 
 
 def allowed(n: int, similarity: float) -> int:
@@ -50,6 +57,21 @@ class Vocabulary(dict):
         return 0
 
 
+def _moves(seed: np.uint64, word: np.ndarray) -> np.ndarray:
+    """Whether a walk leaves each word at a step: a random bit of the step's seed and the word. Walks
+    always leave words that the benchmark does not have."""
+    mixed = (word.view(np.uint64) ^ seed) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(63)).view(np.int64) | (word == 0)
+
+
+def _sequence_hashes(x: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of the ``n`` words from each place on."""
+    out = np.zeros(max(len(x) - n + 1, 0), np.uint64)
+    for i in range(n):
+        out = (out + x[i : i + len(out)].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return out
+
+
 @dataclass
 class _Walks:
     """Repeated walks and samples for the parts of one length class (n to 2 n - 1 words)."""
@@ -58,7 +80,7 @@ class _Walks:
     parts: list[int]
     repeats: list[tuple[np.ndarray, ...]] = field(default_factory=list)
 
-    def keys(self, x: np.ndarray, starts: np.ndarray, bits: np.ndarray, sampled: np.ndarray,
+    def keys(self, x: np.ndarray, starts: np.ndarray, seeds: np.ndarray, sampled: np.ndarray,
              firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Starts, and the sampled words of the walks over ``x`` from there as one number (-1 if a word
         is unknown). With ``firsts``, walks end at the first sample if no item has that word there."""
@@ -71,7 +93,7 @@ class _Walks:
                     at, key, known, starts, word = at[go], key[go], known[go], starts[go], word[go]
                 key = key << 20 | word
                 known &= word > 0
-            at += bits[step][word]
+            at += _moves(seeds[step], word)
         return starts, np.where(known, key, -1)
 
 
@@ -93,8 +115,8 @@ class ItemIndex:
     def build(cls, items: list[tuple], similarity: float, recall: float) -> ItemIndex:
         vocabulary = Vocabulary()
         found = [(i, np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in ws], np.int64))
-                 for i, t in items if len(ws := words(t)) >= MIN_WORDS]
-        places = [(k, at) for k, (_, t) in enumerate(found)
+                 for i, t in items if (ws := words(t))]
+        places = [(k, at) for k, (_, t) in enumerate(found) if len(t) >= MIN_WORDS
                   for at in ((*range(0, len(t) - PART, PART), len(t) - PART) if len(t) >= LONG else (0,))]
         parts = [found[k][1][at : at + PART] if len(found[k][1]) >= LONG else found[k][1] for k, at in places]
         index = cls([i for i, _ in found], similarity, vocabulary, [t for _, t in found], [],
@@ -114,15 +136,14 @@ class ItemIndex:
             copy_starts = np.cumsum([0, *(len(t) + len(room) for _, t in edited)])[:-1]
             owner, hit = np.searchsorted(members, [k for k, _ in edited]), np.zeros(len(edited), bool)
             while hit.mean() < recall:
-                bits = rng.integers(0, 2, (walks.steps, len(vocabulary) + 1))
-                bits[:, 0] = 1
+                seeds = rng.integers(0, 1 << 64, walks.steps, np.uint64)
                 sampled = np.sort(rng.choice(walks.steps, min(SAMPLED, walks.steps), replace=False))
-                _, keys = walks.keys(own, starts, bits, sampled)
+                _, keys = walks.keys(own, starts, seeds, sampled)
                 order = np.argsort(keys, kind="stable")
                 firsts = np.zeros(len(vocabulary) + 1, bool)
                 firsts[keys[keys >= 0] >> 20 * (len(sampled) - 1)] = True
-                walks.repeats.append((bits, sampled, firsts, keys[order], np.array(members)[order]))
-                hit |= (walks.keys(copies, copy_starts, bits, sampled)[1] == keys[owner]) & (keys[owner] >= 0)
+                walks.repeats.append((seeds, sampled, firsts, keys[order], np.array(members)[order]))
+                hit |= (walks.keys(copies, copy_starts, seeds, sampled)[1] == keys[owner]) & (keys[owner] >= 0)
         return index
 
     def _edited(self, text: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -148,6 +169,20 @@ class ItemIndex:
         best = int(row.argmin())
         return int(row[best]), best
 
+    def _short(self, x: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Passages equal to an item of under ``MIN_WORDS`` words."""
+        by_length: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for k, item in enumerate(self.texts):
+            if len(item) < MIN_WORDS:
+                by_length[len(item)][int(_sequence_hashes(item, len(item))[0])].append(k)
+        for n, items in by_length.items():
+            hashes = _sequence_hashes(x, n)
+            for start in np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64))).tolist():
+                doc = int(np.searchsorted(begins, start, "right")) - 1
+                for k in items[int(hashes[start])]:
+                    if (self.texts[k] == x[start : start + n]).all():
+                        yield doc, k, start - int(begins[doc]), n, 0
+
     def search(self, docs: list[list[str]]) -> list[tuple[int, int, int, int, int]]:
         """``(document, item, first word, words, edits)`` of every passage within the similarity."""
         room = allowed(max(map(len, self.texts), default=0), self.similarity) + 1
@@ -166,13 +201,13 @@ class ItemIndex:
                 possible |= seen[n + edits : n + edits + size] - seen[:size] >= n - edits
             possible[(begins[1:, None] - 1 - np.arange(room)).ravel()] = False  # between documents
             starts = np.flatnonzero(possible)
-            for bits, sampled, firsts, keys, owners in c.repeats:
-                begun, own = c.keys(x, starts, bits, sampled, firsts)
+            for seeds, sampled, firsts, keys, owners in c.repeats:
+                begun, own = c.keys(x, starts, seeds, sampled, firsts)
                 low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                 for i in np.flatnonzero((high > low) & (own >= 0)).tolist():
                     for k in owners[low[i] : high[i]].tolist():
                         found[k, int(begun[i])] = 0
-        return self._verified(x, begins, found)
+        return [*self._verified(x, begins, found), *self._short(x, begins)]
 
     def _verified(self, x: np.ndarray, begins: np.ndarray, found: dict[tuple[int, int], int]) -> list[tuple[int, int, int, int, int]]:
         """Candidates within the similarity; of those of an item that overlap, the one with fewest edits."""
@@ -212,13 +247,14 @@ class ItemIndex:
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.95, block_items: int = 5_000,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for every passage that equals a benchmark item but for edits of at most ``1 -
-    similarity`` of its words: ``doc_id, item_id, first_word, n_words, edits, similarity``.
+    similarity`` of its words: ``doc_id, item_id, first_word, n_words, edits, similarity, doc_words`` (words of the document).
 
     Unedited items are always found, items with the most edits allowed with probability ``recall``.
-    Whole texts are searched; case and punctuation do not count. The benchmark is taken in blocks of
-    about ``block_items`` items, one pass over the documents each, so what a task holds is bounded.
-    Null texts have no passages; items of under five words are not searched for. Repeated documents
-    and items are all reported. Extra columns are ignored.
+    Items of under five words are found where a text has the same words in the same order. Whole texts are
+    searched; case and punctuation do not count, and in scripts without spaces each letter is a word.
+    The benchmark is taken in blocks of about ``block_items`` items, one pass over the documents each, whose
+    finds are written before the next block is loaded, so what a task or the driver holds is bounded.
+    Null texts have no passages. Repeated documents and items are all reported. Extra columns are ignored.
     """
     known = items.select(F.col(item_col).alias("item_id"), F.col(item_text_col).cast("string").alias("text")).where("text is not null")
     kept = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string"))
@@ -230,15 +266,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for b in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                    if rows := index.search([words(t.as_py()) for t in b.column(1)]):
+                    texts = [words(t.as_py()) for t in b.column(1)]
+                    if rows := index.search(texts):
                         found, item, *places = zip(*rows)
                         share = [1 - e / len(index.texts[k]) for k, e in zip(item, places[-1])]
                         yield pa.RecordBatch.from_arrays(
-                            [b.column(0).take(pa.array(found)), pa.array([index.ids[k] for k in item], item_type), *map(pa.array, (*places, share))],
-                            ["doc_id", "item_id", "first_word", "n_words", "edits", "similarity"])
+                            [b.column(0).take(pa.array(found)), pa.array([index.ids[k] for k in item], item_type), *map(pa.array, (*places, share)),
+                             pa.array([len(texts[d]) for d in found])],
+                            ["doc_id", "item_id", "first_word", "n_words", "edits", "similarity", "doc_words"])
 
-        return kept.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, first_word long, n_words long, edits long, similarity double")
+        return kept.mapInArrow(run, f"doc_id {types[0]}, item_id {types[1]}, first_word long, n_words long, edits long, similarity double, doc_words long")
 
-    blocks = (known.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == i).collect() for i in range(n_blocks))
-    indexes = [ItemIndex.build(sorted(map(tuple, b), key=str), similarity, recall) for b in blocks]
-    return reduce(DataFrame.unionByName, map(search, indexes))
+    leaks = []
+    for i in range(n_blocks):
+        block = known.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == i).collect()
+        leaks.append(write_table(search(ItemIndex.build(sorted(map(tuple, block), key=str), similarity, recall)), name="benchmark-leaks"))
+    return reduce(DataFrame.unionByName, leaks)

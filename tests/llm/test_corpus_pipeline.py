@@ -40,7 +40,8 @@ def test_null_and_shared_ids_cost_no_other_document(spark, data_dir):
     clean = [" ".join(f"{w}{i}" for i in range(40)) for w in ("apple", "river", "stone", "cloud", "paper")]
     rows = [(None, clean[0]), (None, clean[0]), (None, clean[1]), (7, clean[1]), (None, clean[2]), (7, clean[3]), (7, clean[4]),
             (None, item), (7, f"{clean[0][:30]} {item}"), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as row_key", "1 as key")
+    rows = [(*r, "x", 1) for r in rows]
     once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.limit(7), tables)
     assert once.columns == docs.columns
     assert sorted(map(tuple, once.collect()), key=str) == sorted([rows[0], *rows[3:7]], key=str)

@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import numpy as np
@@ -82,6 +83,34 @@ def test_odd_rows(spark):
     known = spark.createDataFrame([(1, item), (2, None), (None, item), (3, "one two"), (4, "")], "item_id int, text string")
     found = sorted(((r.doc_id, r.item_id, r.first_word) for r in decontaminate.find_leaks(docs, known).collect()), key=str)
     places = [(None, 1), (3, 0), (3, 0), (4, 90_000), (4, 90_007)]
-    assert found == sorted(((d, i, at) for d, at in places for i in (1, None)), key=str)
+    short = [(None, 3, 1), (3, 3, 0), (3, 3, 0), (4, 3, 90_000), (4, 3, 90_007)]
+    assert found == sorted([*((d, i, at) for d, at in places for i in (1, None)), *short], key=str)
     assert decontaminate.find_leaks(docs, known.limit(0)).collect() == []
     assert decontaminate.find_leaks(docs.limit(0), known).collect() == []
+
+
+def test_scripts_without_spaces(spark):
+    """Made-up sentences in Japanese, Chinese and Thai, copied whole, and one of them with two letters changed."""
+    items = ["東京の天気は明日から雨になるでしょう。", "北京的天气明天会下雨吗？", "วันนี้อากาศดีมาก", "はい"]
+    texts = [f"前書き。{items[0]}後書き", f"x {items[1]} y", items[2], items[0].replace("天気", "空模"), "関係のない文章です", "答えは、はい。"]
+    docs, known = (spark.createDataFrame(list(enumerate(t)), f"{name} int, text string") for t, name in ((texts, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_leaks(docs, known).collect()}
+    assert found == {(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 0, 2), (5, 3, 0)}
+
+
+def test_leaks_equal_a_search_of_every_window():
+    """Made-up documents of few words, so that many windows are nearly items, against the distance of every window."""
+    rng = random.Random(2)
+    items = [(i, rng.choices("abcdefgh", k=rng.choice((2, 4, 6, 12)))) for i in range(12)]
+    index = decontaminate.ItemIndex.build([(i, " ".join(w)) for i, w in items], 0.8, 0.99)
+    docs = [rng.choices("abcdefgh", k=60) + items[d % 12][1] + rng.choices("abcdefgh", k=5) for d in range(150)]
+    found = {(d, k) for d, k, *_ in index.search(docs)}
+    want = {(d, k) for d, text in enumerate(docs) for k, (_, item) in enumerate(items) for at in range(len(text))
+            if min(edits_between(item, text[at:at + n]) for n in range(len(item) + 3)) <= decontaminate.allowed(len(item), 0.8)}
+    assert found <= want and len(found) >= 0.95 * len(want)
+
+
+def test_index_of_many_items_stays_small():
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(50_000)}" for _ in range(rng.randint(15, 200)))) for i in range(1500)]
+    assert len(pickle.dumps(decontaminate.ItemIndex.build(items, 0.8, 0.95))) < 30e6

@@ -38,3 +38,15 @@ def test_odd_rows(spark):
     assert found == [("1", True)] * 3 + [("2", False)] * 2 + [("None", False)]
     assert url_lists.listed_captures(captures.limit(0), changes).collect() == []
     assert url_lists.listed_captures(captures, changes.limit(0)).where("not allowed").collect() == []
+
+
+def test_entries_are_read_as_urls_are(spark):
+    """Made-up entries with ports, queries and users; the capture table has columns named like the operator's own."""
+    cases = {"www.com": {"http://www.com/a", "http://x.www.com"}, "http://b.com:80/x?q=1": {"http://b.com/x", "https://u:p@www.b.com:8080/x/y#z"},
+             "WWW.c.org.": {"http://c.org", "http://www.c.org/"}, "http://u@d.net//p/": {"http://d.net/p"}}
+    urls = sorted({"http://a.com", "http://other.com", "http://b.com/", "http://b.com/xy", "http://org", "http://d.net"}.union(*cases.values()))
+    captures = spark.createDataFrame([(u, DAY, 7, 8) for u in urls], "url string, fetched_at timestamp, _url int, _at int")
+    changes = spark.createDataFrame([(e, e, "add", DAY) for e in cases], "list string, entry string, action string, changed_at timestamp")
+    rows = url_lists.listed_captures(captures, changes).collect()
+    assert {(x["list"], r.url) for r in rows for x in r.listed_by} == {(e, u) for e, found in cases.items() for u in found}
+    assert len(rows) == len(urls) and all((r["_url"], r["_at"]) == (7, 8) for r in rows)
