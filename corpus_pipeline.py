@@ -28,6 +28,11 @@ def _key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2("text", 256).alias("digest"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Whole rows beside their keys, so that no name of a column can clash."""
+    return docs.select(F.struct("*").alias("row"), _key().alias("key"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the co-trained classifier takes for junk."""
     model = cotraining.train(docs, read_table(spark, tables_dir, "labels"))
@@ -48,15 +53,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     an id only if the whole group has none. Of rows that repeat both id and text, one stays."""
     groups = simhash.near_duplicate_groups(docs.select(_key().alias("doc_id"), "text"), shingle_words=4, distance=4)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_key")).distinct()
-    keyed = docs.withColumn("row_key", _key())
-    return keyed.join(first, F.col("row_key") == F.col("first_key"), "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    return _keyed(docs).join(first, F.col("key") == F.col("first_key"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, edited by up to a fifth."""
+    """Drop documents that contain a benchmark item, edited by up to a fifth. Items of under five words, which
+    clean documents may contain as well, only count where they are the whole document."""
     leaks = decontaminate.find_leaks(docs.select(_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_key")).distinct()
-    return docs.withColumn("row_key", _key()).join(leaked, F.col("row_key") == F.col("leaked_key"), "left_anti").drop("row_key")
+    counts = (F.col("n_words") >= decontaminate.MIN_WORDS) | (F.col("n_words") == F.col("doc_words"))
+    leaked = leaks.where(counts).select(F.col("doc_id").alias("leaked_key")).distinct()
+    return _keyed(docs).join(leaked, F.col("key") == F.col("leaked_key"), "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
