@@ -129,11 +129,11 @@ def receipt_columns() -> list[Column]:
     ok = F.col("accepted")
     status = (F.when(ok, 200)
               .when(~F.col("is_json_media"), 400)
-              .when(~F.col("within_limit"), 413)
+              .when(F.col("body_bytes").isNotNull() & ~F.col("within_limit"), 413)
               .otherwise(400))
     error = (F.when(ok, F.lit(None).cast("string"))
              .when(~F.col("is_json_media"), ARRAY_ERROR)
-             .when(~F.col("within_limit"), TOO_LARGE_ERROR)
+             .when(F.col("body_bytes").isNotNull() & ~F.col("within_limit"), TOO_LARGE_ERROR)
              .when(F.col("_parsed").isNull(), MALFORMED_ERROR)
              .otherwise(ARRAY_ERROR))
     sample = F.when(ok & (F.col("elements") > 0), as_json(_last_element()))

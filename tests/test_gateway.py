@@ -25,6 +25,7 @@ def test_receipts(spark):
         ("application/json", "[1] x"),
         ("text/plain", "[1]"),
         (None, "[1]"),
+        ("application/json", None),
     ]
     got = {r.request_id: r for r in gateway.receipts(requests(spark, rows)).collect()}
     assert (got["r0"].status, got["r0"]["count"], json.loads(got["r0"].sample)) == (200, 2, {"name": "b"})
@@ -34,7 +35,7 @@ def test_receipts(spark):
     assert got["r4"].status == 400 and got["r4"].error
     assert got["r5"].status == 400
     assert (got["r6"].status, got["r6"].error) == (400, "Data must be an array.")
-    assert got["r7"].status == 400
+    assert got["r7"].status == got["r8"].status == 400
     assert all(got[k].message is None and got[k]["count"] is None for k in ("r3", "r4", "r5", "r6", "r7"))
 
 
