@@ -29,7 +29,7 @@ from streamgauge.sources.files import write_table
 SAMPLED = 3
 MIN_WORDS = 5
 #: Items of so many words are searched for by parts of ``PART`` words. With at least eight parts, some have
-#: no more than their share of the edits and an unedited first word.
+#: no more than their share of the edits.
 LONG = 512
 PART = 64
 #: Letters of scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
@@ -60,8 +60,7 @@ class Vocabulary(dict):
 def _moves(seed: np.uint64, word: np.ndarray) -> np.ndarray:
     """Whether a walk leaves each word at a step: a random bit of the step's seed and the word. Walks
     always leave words that the benchmark does not have."""
-    mixed = (word.view(np.uint64) ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(63)).view(np.int64) | (word == 0)
+    return ((word.view(np.uint64) ^ seed) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63)).view(np.int64) | (word == 0)
 
 
 def _sequence_hashes(x: np.ndarray, n: int) -> np.ndarray:
@@ -142,15 +141,17 @@ class ItemIndex:
                 order = np.argsort(keys, kind="stable")
                 firsts = np.zeros(len(vocabulary) + 1, bool)
                 firsts[keys[keys >= 0] >> 20 * (len(sampled) - 1)] = True
-                walks.repeats.append((seeds, sampled, firsts, keys[order], np.array(members)[order]))
-                hit |= (walks.keys(copies, copy_starts, seeds, sampled)[1] == keys[owner]) & (keys[owner] >= 0)
+                new = (walks.keys(copies, copy_starts, seeds, sampled)[1] == keys[owner]) & (keys[owner] >= 0) & ~hit
+                if new.any():  # other walks would cost time and find nothing more
+                    walks.repeats.append((seeds, sampled, firsts, keys[order], np.array(members)[order]))
+                    hit |= new
         return index
 
     def _edited(self, text: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """A copy with as many random edits as allowed, after the first word."""
+        """A copy with as many random edits as allowed, of any words."""
         out = text.tolist()
         for _ in range(allowed(len(text), self.similarity)):
-            at, kind = int(rng.integers(1, len(out))), int(rng.integers(0, 3))
+            at, kind = int(rng.integers(0, len(out))), int(rng.integers(0, 3))
             out[at : at + (kind != 0)] = [0] * (kind != 1)
         return np.array(out)
 
@@ -226,8 +227,13 @@ class ItemIndex:
                     continue
                 tried, start = (k, first), max(0, first - most)
             window = x[start : max(0, first) + len(item) + most]
-            if sum(map(self.sets[k].__contains__, window.tolist())) < len(item) - most:
+            near = window.tolist()
+            if sum(map(self.sets[k].__contains__, near)) < len(item) - most:
                 continue  # too few of the item's words for any order of them to match
+            # An edit changes two pairs of neighbouring words at most, so a match has all other pairs.
+            pairs, wanted = set(zip(near, near[1:])), item.tolist()
+            if sum(map(pairs.__contains__, zip(wanted, wanted[1:]))) < len(item) - 1 - 2 * most:
+                continue
             edits, length = self._distance(item, window, anywhere=not whole)
             if edits > most:
                 continue

@@ -37,7 +37,7 @@ def test_planted_items_are_found(spark):
         text, i, item = rng.choices(lexicon, k=rng.randint(0, 400)), d % 60, list(items[d % 60])
         kind = ("copy", "edited", "clean")[d % 3]
         for _ in range(decontaminate.allowed(len(item), 0.8) if kind == "edited" else 0):
-            at = rng.randint(1, len(item) - 1)
+            at = rng.randint(0, len(item) - 1)
             item[at:at + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 1)
         if kind != "clean":
             at = rng.randint(0, len(text))
