@@ -48,7 +48,8 @@ def check_requests(requests: DataFrame, body_limit: int = BODY_LIMIT_BYTES) -> D
     ))
 
 
-def _last_element() -> Column:
+def last_element() -> Column:
+    """The last element of a parsed body as a variant; null if it has none."""
     return F.try_element_at(F.variant_get("_parsed", "$", "array<variant>"), F.lit(-1))
 
 
@@ -110,7 +111,7 @@ def last_samples(requests: DataFrame) -> DataFrame:
     checked = check_requests(requests.select("request_id", "received_at", "content_type", "body"))
     small = (checked.where(F.col("accepted") & (F.col("elements") > 0))
              .select("request_id", "received_at",
-                     as_json(_last_element()).alias("sample")))
+                     as_json(last_element()).alias("sample")))
     return small.dropDuplicates(["request_id"])
 
 
@@ -136,7 +137,7 @@ def receipt_columns() -> list[Column]:
              .when(F.col("body_bytes").isNotNull() & ~F.col("within_limit"), TOO_LARGE_ERROR)
              .when(F.col("_parsed").isNull(), MALFORMED_ERROR)
              .otherwise(ARRAY_ERROR))
-    sample = F.when(ok & (F.col("elements") > 0), as_json(_last_element()))
+    sample = F.when(ok & (F.col("elements") > 0), as_json(last_element()))
     return [
         F.col("request_id"), F.col("received_at"), status.cast("int").alias("status"),
         F.when(ok, F.lit("Batch OK")).alias("message"),
