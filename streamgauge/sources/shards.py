@@ -3,13 +3,14 @@
 A run folder is read only once its ``_SUCCESS`` marker exists; the marker is left in place.
 Spark's file readers hide files starting with '_' or '.', so the marker is checked through the
 Hadoop ``FileSystem`` API before the folder is handed to the reader. The streaming reader keeps
-the list of files it has read in its checkpoint, so a rerun reads only new files.
+the list of runs it has read in its checkpoint, so a rerun reads only new runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 MARKER = "_SUCCESS"
 
@@ -26,18 +27,6 @@ def is_committed(spark: SparkSession, run_dir: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)))
 
 
-def committed_run_dirs(spark: SparkSession, root: str) -> list[str]:
-    """The run folders directly under ``root`` that hold a ``_SUCCESS`` marker."""
-    fs, p, jvm = _fs_and_path(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
 def read_committed_shards(spark: SparkSession, run_dir: str) -> DataFrame:
     """Lines of a committed run folder's ``part-*`` files: path, pos (0-based line number in
     the file) and line; an empty frame while the marker is missing.
@@ -59,34 +48,31 @@ def read_committed_shards(spark: SparkSession, run_dir: str) -> DataFrame:
     return numbered.select("path", (F.col("rn") - 1).alias("pos"), "line")
 
 
-def stream_committed_shards(spark: SparkSession, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines (path, line) of one committed run folder's ``part-*`` files; the
-    query's checkpoint remembers the files already read."""
-    if not is_committed(spark, run_dir):
-        raise FileNotFoundError(f"{run_dir} has no {MARKER} marker")
-    r = spark.readStream.option("pathGlobFilter", "part-*")
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.text(run_dir).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-
-
-def ingest_committed_runs(spark: SparkSession, root: str, checkpoint_root: str, out_path: str) -> list[str]:
-    """Append the lines of every committed run folder under ``root`` to ``out_path`` (Parquet,
-    partitioned by ``run``), reading each shard file once across reruns.
-
-    Each run folder gets its own file-source stream, checkpoint (``checkpoint_root/<run>``) and
-    sink folder (``out_path/run=<run>``, whose commit log belongs to that stream alone), drained
-    with an ``availableNow`` trigger: a rerun skips files it has read, a folder whose marker
-    appears later is picked up by the next run, and folders without a marker are not touched.
-    Returns the folders visited."""
-    visited = []
-    for run_dir in committed_run_dirs(spark, root):
-        name = run_dir.rstrip("/").rsplit("/", 1)[-1]
-        q = (stream_committed_shards(spark, run_dir).writeStream.format("parquet")
-             .option("path", f"{out_path}/run={name}").option("checkpointLocation", f"{checkpoint_root}/{name}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
-        visited.append(run_dir)
-    return visited
+def start_run_ingest(spark: SparkSession, root: str, checkpoint: str, out_path: str, available_now: bool = False,
+                     interval: str = "1 minute") -> StreamingQuery:
+    """Append the lines (path, line) of every committed run folder under ``root`` to ``out_path``, each run once.
+
+    One query watches all runs, and its checkpoint remembers those it has read. The lines of a batch go to
+    a folder of their own (``batch_id=<n>/run=<run>``), which a batch that runs again replaces."""
+    from streamgauge.sources.run_stream import finished_run_stream
+
+    def write(batch: DataFrame, number: int) -> None:
+        # A few names: the runs that have finished since the last batch.
+        folders = [f"{root.rstrip('/')}/{r.run}" for r in batch.collect()]
+        if folders:
+            path = F.col("_metadata.file_path")
+            lines = batch.sparkSession.read.option("pathGlobFilter", "part-*").text(folders)
+            (lines.select(path.alias("path"), F.col("value").alias("line"), F.element_at(F.split(path, "/"), -2).alias("run"))
+             .write.mode("overwrite").partitionBy("run").parquet(f"{out_path}/batch_id={number}"))
+
+    w = finished_run_stream(spark, root).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)).start()
+
+
+def ingest_committed_runs(spark: SparkSession, root: str, checkpoint: str, out_path: str) -> None:
+    """Read what has been committed under ``root`` since the last call (see ``start_run_ingest``). A folder whose
+    marker appears later is read by a later call; folders without a marker are not touched."""
+    query = start_run_ingest(spark, root, checkpoint, out_path, available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()

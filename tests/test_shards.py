@@ -133,6 +133,13 @@ def test_committed_runs_are_read_once_across_reruns(spark, scratch):
     generate.write_json_shards(generate.generate_users(generate.range_source(spark, 30, 1), seed=2), f"{root}/gen-2")
     ingest_committed_runs(spark, root, ck, out)
     assert spark.read.parquet(out).count() == 80
+    os.rename(f"{root}/gen-1/_temporary/0/part-00000-x.json", f"{root}/gen-1/part-00000-x.json")
+    open(f"{root}/gen-1/_SUCCESS", "w").close()  # finishes after a run of a later name
+    ingest_committed_runs(spark, root, ck, out)
+    lines = spark.read.parquet(out)
+    assert {r.run: r["count"] for r in lines.groupBy("run").count().collect()} == {"gen-0": 50, "gen-1": 1, "gen-2": 30}
+    assert lines.where("run = 'gen-1'").first().line == '{"name":"not yet"}'
+    assert os.listdir(ck) and not [n for n in os.listdir(ck) if n.startswith("gen-")]  # one checkpoint for all runs
 
 
 def test_each_shard_file_is_read_once_with_a_state(spark, data_dir, scratch):
