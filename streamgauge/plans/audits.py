@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamgauge.config import TRIGGER_INTERVAL, interval_seconds, shared_work_dir
+from streamgauge.config import TRIGGER_INTERVAL, cut_lineage, interval_seconds, shared_work_dir
 from streamgauge.functions.json import member_text
-from streamgauge.functions.time import micros, seconds_between
+from streamgauge.functions.time import micros, seconds_between, utc_hour
 from streamgauge.operators import shards
 from streamgauge.operators.decode import with_json_value
 from streamgauge.plans.gateway import explode_requests
@@ -95,19 +95,32 @@ def recover_undelivered_records(spark: SparkSession, tables_dir: str, run_dir: s
 def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per version of a user's record, with the period in which it held.
 
-    Only rows that differ from the one before start a version, so a user with very many equal documents
-    leaves few rows to number."""
+    A user may have very many documents, so they are compared and numbered within each hour; what an hour needs
+    to know of the others (their last record, their number of rows and versions, the next version's start)
+    comes from one row per user and hour."""
     values = ["name", "age", "password", "city"]
-    by_time = Window.partitionBy("email").orderBy("created_at", F.col("sent_at").asc_nulls_first(), "_id")
-    stored = read_table(spark, tables_dir, "stored_users").where("email is not null")
-    record = F.struct(*values)
-    rows = stored.withColumn("place", F.row_number().over(by_time)).withColumn("starts", ~F.lag(record).over(by_time).eqNullSafe(record))
-    n = rows.groupBy("email").agg(F.max("place").alias("rows"))
-    starts = rows.where("starts").withColumnRenamed("created_at", "valid_from").select("email", "place", *values, "valid_from")
-    by_place = Window.partitionBy("email").orderBy("place")
-    return (starts.join(n, "email").withColumn("next", F.lead("place").over(by_place))
-            .select("email", F.row_number().over(by_place).cast("long").alias("version"), *values, "valid_from",
-                    F.lead("valid_from").over(by_place).alias("valid_to"), (F.coalesce("next", F.col("rows") + 1) - F.col("place")).cast("long").alias("documents")))
+    stored = read_table(spark, tables_dir, "stored_users").where("email is not null").select(
+        "email", utc_hour("created_at").alias("hour"), F.struct(*values).alias("record"), "created_at",
+        F.struct("created_at", F.coalesce(micros("sent_at"), F.lit(-(2 ** 63))).alias("sent"), "_id").alias("order"))
+    by_hour = Window.partitionBy("email").orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    hours = (stored.groupBy("email", "hour").agg(F.count("*").alias("n"), F.max_by("record", "order").alias("last"))
+             .select("email", "hour", F.lag("last").over(by_hour).alias("last_before"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
+                     F.sum("n").over(Window.partitionBy("email")).alias("rows")))
+    in_hour = Window.partitionBy("email", "hour").orderBy("order")
+    changes = (stored.withColumn("place", F.row_number().over(in_hour)).withColumn("before", F.lag("record").over(in_hour))
+               .where("place = 1 or not (record <=> before)").join(hours, ["email", "hour"])
+               .where("place > 1 or not (record <=> last_before)"))
+    starts = cut_lineage(changes.select("email", "hour", (F.col("place") + F.col("rows_before")).alias("place"), "rows", "record", "created_at"))
+    start = F.struct("place", "created_at")
+    hours = (starts.groupBy("email", "hour").agg(F.count("*").alias("n"), F.min(start).alias("first"))
+             .select("email", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("versions_before"), F.lead("first").over(by_hour).alias("first_after")))
+    in_hour = Window.partitionBy("email", "hour").orderBy("place")
+    numbered = (starts.withColumn("version", F.row_number().over(in_hour)).withColumn("next", F.lead(start).over(in_hour))
+                .join(hours, ["email", "hour"]).withColumn("next", F.coalesce("next", "first_after")))
+    return numbered.select(
+        "email", (F.col("version") + F.col("versions_before")).cast("long").alias("version"), "record.*", F.col("created_at").alias("valid_from"),
+        F.col("next.created_at").alias("valid_to"), (F.coalesce("next.place", F.col("rows") + 1) - F.col("place")).cast("long").alias("documents"))
 
 
 def user_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from streamgauge.functions.time import WIRE_TIMESTAMP_PATTERN, micros, utc_hour
 from streamgauge.operators.metrics import latency_summaries, rolling_percentiles
 from streamgauge.plans.tables import read_table
 from streamgauge.sources.files import write_json_values, write_table
+from streamgauge.sources.snapshots import SnapshotWriter, read_snapshot
 from streamgauge.config import shared_work_dir
 
 TABLE = "stored_users"
@@ -127,21 +127,12 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 def latest_user_state(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Upsert the store into one current row per email and write the keyed table."""
+    """Upsert the store into one current row per email and write the keyed table. With a ``path``, the table there
+    is replaced by a new version; if that fails, readers still find the old one (see ``read_snapshot``)."""
     latest = latest_rows(_store(spark, tables_dir))
-    current = None
-    if path is not None:
-        try:
-            current = spark.read.parquet(path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # no table yet: the first run inserts every email
-    merged = merge_latest(current, latest)
     if path is None:
-        return write_table(merged, None, "user_state")
-    staged = write_table(merged, None, "user_state_next")
-    return write_table(staged, path, "user_state", mode="overwrite")
+        return write_table(latest, None, "user_state")
+    return SnapshotWriter(path).write(merge_latest(read_snapshot(spark, path), latest))
 
 
 def encoded_messages(store: DataFrame) -> DataFrame:

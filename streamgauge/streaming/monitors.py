@@ -3,7 +3,8 @@ partition volume and event-time windows with a watermark.
 
 Stateful operators keep their state in the checkpoint, so a restarted query continues its
 counts and never emits a value twice. Aggregates whose result is small (one row, or one row per
-minute and partition) are written whole on every trigger with ``complete`` output.
+minute and partition) are written whole on every trigger with ``complete`` output; read them with
+``sources.snapshots.read_snapshot``, which always finds the last complete one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from streamgauge.operators import gateway
 from streamgauge.operators.decode import with_json_value
 from streamgauge.operators.metrics import parse_metric_messages
 from streamgauge.functions.time import send_time
+from streamgauge.sources.snapshots import SnapshotWriter
 
 
 def _trigger(w, available_now: bool, interval: str):
@@ -58,17 +60,19 @@ def lag_totals(events: DataFrame) -> DataFrame:
         F.greatest(F.lit(0), F.col("total_ingested") - F.col("total_stored")).cast("bigint").alias("lag"))
 
 
-def _overwrite_each_trigger(path: str):
+def _replace_each_trigger(path: str):
+    writer = SnapshotWriter(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        writer.write(batch)
     return write
 
 
 def start_lag_totals(requests: DataFrame, metric_messages: DataFrame, out_path: str, checkpoint: str,
                      available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
-    """Keep the running totals and lag in ``out_path``, rewritten on every trigger."""
+    """Keep the running totals and lag in ``out_path``, replaced on every trigger."""
     w = (lag_totals(lag_events(requests, metric_messages)).writeStream.outputMode("complete")
-         .foreachBatch(_overwrite_each_trigger(out_path)).option("checkpointLocation", checkpoint))
+         .foreachBatch(_replace_each_trigger(out_path)).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, interval).start()
 
 
@@ -82,7 +86,7 @@ def minute_partition_counts(messages: DataFrame) -> DataFrame:
 def start_minute_partition_counts(messages: DataFrame, out_path: str, checkpoint: str,
                                   available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
     w = (minute_partition_counts(messages).writeStream.outputMode("complete")
-         .foreachBatch(_overwrite_each_trigger(out_path)).option("checkpointLocation", checkpoint))
+         .foreachBatch(_replace_each_trigger(out_path)).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now, interval).start()
 
 
