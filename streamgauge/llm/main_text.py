@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,11 +51,22 @@ def blocks(page: str) -> list[Block]:
     are read as browsers do in common cases."""
     found: list[Block] = []
     open_elements: list[tuple[str, frozenset[int], int]] = []
-    parts, linked, in_link, around, holder = [], 0, False, (), 0
+    holds, tags = Counter(), Counter()  # features and names of the open elements
+    parts, linked, in_link, holder = [], 0, False, 0
+
+    def leave() -> str:
+        tag, own, _ = open_elements.pop()
+        tags[tag] -= 1
+        for f in own:
+            holds[f] -= 1
+            if not holds[f]:
+                del holds[f]
+        return tag
 
     def close() -> None:
         nonlocal linked
         if parts and (text := " ".join("".join(parts).split())):
+            around = (*sorted(holds), *(f ^ 1 for f in (open_elements[-1][1] if open_elements else ())))
             found.append(Block(text, around, min(1.0, linked / len(text)), holder))
         parts.clear()
         linked = 0
@@ -76,18 +88,16 @@ def blocks(page: str) -> list[Block]:
             close()
             in_link = False
             if ends:
-                for k in range(len(open_elements) - 1, -1, -1):
-                    if open_elements[k][0] == tag:
-                        del open_elements[k:]
-                        break
+                while tags[tag] and leave() != tag:
+                    pass
             elif tag not in _VOID:
                 while open_elements and open_elements[-1][0] in ("p", tag if tag in ("li", "td", "tr", "dt", "dd", "option") else "p"):
-                    open_elements.pop()
+                    leave()
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attributes"])).lower()
                 own = {f"tag {tag}", *(f"name {n}" for n in re.split(r"[^a-z]+", names) if n)}
                 open_elements.append((tag, frozenset(map(_feature, own)), m.start()))
-            around = tuple(sorted(frozenset().union(*(e[1] for e in open_elements)))) + \
-                tuple(f ^ 1 for f in (open_elements[-1][1] if open_elements else ()))
+                tags[tag] += 1
+                holds.update(open_elements[-1][1])
             holder = open_elements[-2][2] if len(open_elements) > 1 else -1
     close()
     return found

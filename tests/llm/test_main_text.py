@@ -1,4 +1,5 @@
 import itertools
+import time
 
 import numpy as np
 
@@ -14,6 +15,12 @@ def test_blocks_of_untidy_markup():
     assert main_text.blocks("") == [] and main_text.blocks(" \n<p></p>") == []
 
 
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    found = main_text.blocks("<div class=a>x</p></b>" * 100_000 + "</div>" * 100_000)
+    assert len(found) == 100_000 and time.process_time() - start < 10
+
+
 def test_viterbi_finds_the_best_labelling():
     rng = np.random.default_rng(4)
     for n in range(1, 8):
