@@ -1,16 +1,17 @@
 """Quality classifier trained on few labels by co-training.
 
 Two logistic models see a document from different sides: one its content (which characters follow each
-other, how much is repeated), one its page data (source, language tag, length, layout). In each round a
-model labels the unlabelled documents that it is surest about, and the other learns from them. Both are
-then calibrated on labelled documents that neither has learned from, and a document's score is the
-probability from their joint log-odds.
+other, how much is repeated), one its page data (source, language tag, length, layout). In each round both
+label all documents of the table, and each learns from those that the other is sure about. Tasks add up what
+these documents teach, so only sums of fixed size reach the driver. Both models are then calibrated on
+labelled documents that neither has learned from, and a document's score is the probability from their
+joint log-odds.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,14 +73,26 @@ def _probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> Logistic:
-    """Logistic regression by Newton steps with a quadratic penalty on all but the constant."""
+def _slopes(x: np.ndarray, y: np.ndarray | int, weights: np.ndarray) -> np.ndarray:
+    """What a Newton step needs to know of rows ``x`` with labels ``y``: the curvature of their likelihood, with
+    its gradient as the last column."""
     x = np.hstack((np.ones((len(x), 1)), x))
-    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+    p = _probability(x @ weights)
+    return np.column_stack(((x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p)))
+
+
+def _step(slopes: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """A Newton step with a quadratic penalty on all weights but the constant."""
+    penalty = np.full(len(weights), ridge)
     penalty[0] = 1e-3
+    return np.linalg.solve(slopes[:, :-1] + np.diag(penalty + 1e-9), slopes[:, -1] - penalty * weights)
+
+
+def fit(x: np.ndarray, y: np.ndarray) -> Logistic:
+    """Logistic regression by Newton steps."""
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(12):
-        p = _probability(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9), x.T @ (y - p) - penalty * w)
+        step = _step(_slopes(x, y, w), w)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -100,31 +113,43 @@ class QualityModel:
         return _probability(sum(odds) / len(odds)), *map(_probability, odds)
 
 
-def co_train(tables: tuple[np.ndarray, ...], good: np.ndarray, rounds: int = 4, sure: float = 0.95,
-             exchanged: float = 0.1) -> QualityModel:
-    """Train on rows seen in two views; ``good`` is 1, 0, or -1 for unknown. Each round, a view passes
-    on at most the share ``exchanged`` of the unknown rows, those whose label it is surest about and
-    at least ``sure`` of. Every fourth labelled row is kept for calibration."""
+#: For each view and label: the number of documents, and the sum of their slopes.
+Lessons = dict[tuple[int, int], tuple[float, np.ndarray]]
+
+
+def lessons(views: list[Logistic], tables: tuple[np.ndarray, ...], sure: float = 0.95) -> Lessons:
+    """What each view learns from rows that the other is at least ``sure`` about."""
+    taught = {}
+    for k, x in enumerate(tables):
+        p = _probability(views[1 - k](tables[1 - k]))
+        for label in (0, 1):
+            chosen = x[(p if label else 1 - p) >= sure]
+            taught[k, label] = float(len(chosen)), _slopes(chosen, label, views[k].weights)
+    return taught
+
+
+def co_train(tables: tuple[np.ndarray, ...], good: np.ndarray, rounds: int = 4, most: int = 2_000,
+             teach: Callable[[list[Logistic]], Lessons] | None = None) -> QualityModel:
+    """Train on rows seen in two views; ``good`` is 1, 0, or -1 for unknown. Each round, both views take one
+    Newton step on the labelled rows and on what ``teach`` finds in the unlabelled ones, by default those
+    given as unknown. However many these are, they weigh as much as ``most`` labelled rows, good and bad ones
+    in the proportion of the labels. Every fourth labelled row is kept for calibration."""
     known = np.flatnonzero(good >= 0)
     calibration, known = known[3::4], np.delete(known, np.s_[3::4])
-    if len(set(good[known])) < 2:
+    y = good[known]
+    if len(set(y)) < 2:
         return QualityModel(())
-    taught = [good.copy() for _ in tables]  # what each view learns from
-    for labels in taught:
-        labels[calibration] = -1
-    unknown = good < 0
+    teach = teach or (lambda views: lessons(views, tuple(x[good < 0] for x in tables)))
+    views = [fit(x[known], y) for x in tables]
     for _ in range(rounds):
-        views = [fit(x[labels >= 0], labels[labels >= 0]) for x, labels in zip(tables, taught)]
+        taught, better = teach(views), []
         for k, (view, x) in enumerate(zip(views, tables)):
-            other = taught[1 - k]
-            p = _probability(view(x))
-            certainty = np.where(unknown & (other < 0), np.maximum(p, 1 - p), 0)
-            for label in (0, 1):  # the rarer kind gets its share too
-                own = np.where((p > 0.5) == label, certainty, 0)
-                most = int(np.ceil(exchanged * unknown.sum() * (good[known] == label).mean()))
-                chosen = np.argsort(-own, kind="stable")[:most]
-                other[chosen[own[chosen] >= sure]] = label
-    views = [fit(x[labels >= 0], labels[labels >= 0]) for x, labels in zip(tables, taught)]
+            slopes = _slopes(x[known], y, view.weights)
+            for label in (0, 1):
+                n, own = taught.get((k, label), (0, 0))
+                slopes += own * min(1, most * (y == label).mean() / max(n, 1))
+            better.append(Logistic(view.weights + _step(slopes, view.weights)))
+        views = better
     return QualityModel(tuple((v, fit(v(x[calibration])[:, None], good[calibration])) for v, x in zip(views, tables)))
 
 
@@ -138,16 +163,42 @@ def _seen(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *[F.col(c).cast("string").alias(c) for c in _COLUMNS[1:]])
 
 
-def train(docs: DataFrame, labels: DataFrame, at_most: int = 4_000) -> QualityModel:
-    """Co-train on about ``at_most`` labelled and as many unlabelled documents (columns ``doc_id, text,
-    lang, source``; ``labels``: ``doc_id`` and ``quality`` 1, 0 or null). An id labelled twice counts
-    as good if any of its labels does."""
+def table_lessons(docs: DataFrame, views: list[Logistic]) -> Lessons:
+    """``lessons`` of all documents. Each task sends one sum for each row of the slopes; these are added up
+    in Spark, so that the driver gets the same amount from a table of any size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            for b in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
+                for key, (n, slopes) in lessons(views, _views(b)).items():
+                    before = total.get(key, (0, 0))
+                    total[key] = before[0] + n, before[1] + slopes
+        for (view, label), (n, slopes) in total.items():
+            size = len(slopes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([view] * size, pa.int32()), pa.array([label] * size, pa.int32()), pa.array(range(size), pa.int32()),
+                 pa.array(list(np.column_stack((np.full(size, n), slopes))), pa.list_(pa.float64()))], ["view", "label", "place", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        sums = np.array(rows["sums"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
+        # Sorted, so that the result does not depend on the order in which tasks finish.
+        return rows.slice(0, 1).set_column(3, "sums", pa.array([np.sort(sums, axis=0).sum(axis=0)], pa.list_(pa.float64())))
+
+    schema = "view int, label int, place int, sums array<double>"
+    rows = docs.select(*_COLUMNS).mapInArrow(run, schema).groupBy("view", "label", "place").applyInArrow(add, schema).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.view, r.label, r.place)):
+        found.setdefault((r.view, r.label), []).append(r.sums)
+    return {key: (sums[0][0], np.array(sums)[:, 1:]) for key, sums in found.items()}
+
+
+def train(docs: DataFrame, labels: DataFrame, at_most: int = 4_000, rounds: int = 4) -> QualityModel:
+    """Co-train on about ``at_most`` labelled documents and all others (columns ``doc_id, text, lang, source``;
+    ``labels``: ``doc_id`` and ``quality`` 1, 0 or null). An id labelled twice counts as good if any of its
+    labels does. The table is read once in each round."""
     quality = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id")
                .agg(F.max("quality").cast("int").alias("good")))
-    docs = _seen(docs)
-    known = docs.join(F.broadcast(bounded_sample(quality, "doc_id", at_most)), "doc_id")
-    pool = bounded_sample(docs, "doc_id", at_most, seed=1).join(quality, "doc_id", "left_anti")
-    rows = known.unionByName(pool.withColumn("good", F.lit(-1)))
+    docs, sample = _seen(docs), F.broadcast(bounded_sample(quality, "doc_id", at_most))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -156,12 +207,14 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = 4_000) -> QualityMo
                 yield pa.RecordBatch.from_arrays([b.column(0), b.column(4), *views], ["doc_id", "good", "content", "page"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = rows.select(*_COLUMNS, "good").mapInArrow(run, f"doc_id {kind}, good int, content array<float>, page array<float>").toArrow()
+    found = (docs.join(sample, "doc_id").select(*_COLUMNS, "good")
+             .mapInArrow(run, f"doc_id {kind}, good int, content array<float>, page array<float>").toArrow())
     if not found.num_rows:
         return QualityModel(())
     tables = [np.array(found[c].combine_chunks().flatten(), float).reshape(found.num_rows, -1) for c in ("content", "page")]
     order = np.lexsort((tables[0][:, 0], [zlib.crc32(str(i).encode()) for i in found["doc_id"].to_pylist()]))
-    return co_train(tuple(t[order] for t in tables), found["good"].to_numpy()[order])
+    others = docs.join(sample, "doc_id", "left_anti")
+    return co_train(tuple(t[order] for t in tables), found["good"].to_numpy()[order], rounds, teach=lambda views: table_lessons(others, views))
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -25,6 +25,27 @@ def test_each_view_teaches_the_other():
     assert misplaced[1] < misplaced[0] / 2
 
 
+def test_lessons_of_a_table_equal_those_of_its_rows(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
+    rows = docs.collect()
+    tables = np.stack([cotraining.content_view(r.text or "") for r in rows]), np.stack([cotraining.page_view(r.text or "", r.lang, r.source) for r in rows])
+    rng = np.random.default_rng(5)
+    views = [cotraining.Logistic(rng.normal(size=x.shape[1] + 1)) for x in tables]
+    got = cotraining.table_lessons(docs.repartition(5), views)
+    for k, x in enumerate(tables):
+        other = 1 / (1 + np.exp(-views[1 - k](tables[1 - k])))
+        for label in (0, 1):
+            count, curvature, gradient = 0, 0, 0
+            for row, p in zip(x, other):  # one row at a time
+                if (p if label else 1 - p) >= 0.95:
+                    row = np.array([1, *row])
+                    own = 1 / (1 + np.exp(-row @ views[k].weights))
+                    count, curvature, gradient = count + 1, curvature + own * (1 - own) * np.outer(row, row), gradient + (label - own) * row
+            n, slopes = got[k, label]
+            assert n == count
+            assert np.allclose(slopes[:, :-1], curvature) and np.allclose(slopes[:, -1], gradient)
+
+
 def test_odd_rows(spark, data_dir):
     rows = [(1, None, None, None, "x"), (1, None, None, None, "x"), (None, "", "en", "s", "x"), (3, "word " * 100_000, "en", None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score string")
