@@ -13,6 +13,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,11 @@ def _one_hot(value: str | None, size: int) -> np.ndarray:
 def content_view(text: str) -> np.ndarray:
     """Frequencies of hashed byte pairs of the whole text, with the shares of words that repeat the one
     before and of distinct words."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8).astype(np.int64)
-    pairs = np.bincount((raw[:-1] * 131 + raw[1:] * 31) % PAIRS, minlength=PAIRS) if len(raw) > 1 else np.zeros(PAIRS)
+    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    # Bytes wrap around at 256, the number of pairs told apart.
+    pairs = np.bincount(raw[:-1] * np.uint8(131) + raw[1:] * np.uint8(31), minlength=PAIRS) if len(raw) > 1 else np.zeros(PAIRS)
     shares, words = pairs / max(pairs.sum(), 1), text.split()
-    again = sum(map(str.__eq__, words, words[1:]))
+    again = sum(map(eq, words, islice(words, 1, None)))
     return np.concatenate((np.sqrt(shares), [np.sqrt(again / max(len(words), 1)) * 3, len(set(words)) / max(len(words), 1)]))
 
 
@@ -48,7 +51,7 @@ def page_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
     can be compressed, beside what is usual for its length."""
     raw = text.encode("utf-8", "replace")
     size = np.log1p(len(raw)) / 10
-    kinds = np.bincount(_KINDS[np.frombuffer(raw, np.uint8)], minlength=5)[1:] / max(len(raw), 1)
+    kinds = np.bincount(_KINDS, np.bincount(np.frombuffer(raw, np.uint8), minlength=256), minlength=5)[1:] / max(len(raw), 1)
     packed = len(zlib.compress(raw, 1)) / (len(raw) + 20)
     figures = [size, size**2, packed * 3, packed * size * 3, *(np.sqrt(kinds) * 5)]
     return np.concatenate((_one_hot(lang, 16), _one_hot(source, SOURCES), figures))
