@@ -25,7 +25,7 @@ def _as_id(docs: DataFrame, *columns: str) -> DataFrame:
 def _key() -> Column:
     """What tells documents apart where ids may be null or shared: the id, present ones first, and a digest
     of the text. Rows with equal keys have equal texts, so a stage judges them alike."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.sha2("text", 256).alias("digest"))
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -59,9 +59,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, edited by up to a fifth. Items of under five words, which
     clean documents may contain as well, only count where they are the whole document."""
-    leaks = decontaminate.find_leaks(docs.select(_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
-    counts = (F.col("n_words") >= decontaminate.MIN_WORDS) | (F.col("n_words") == F.col("doc_words"))
-    leaked = leaks.where(counts).select(F.col("doc_id").alias("leaked_key")).distinct()
+    items = read_table(spark, tables_dir, "benchmark")
+    if items.count() <= decontaminate.BLOCK_ITEMS:
+        return decontaminate.drop_leaks(docs, items)
+    leaks = decontaminate.find_leaks(docs.select(_key().alias("doc_id"), "text"), items)
+    leaked = leaks.where(decontaminate.is_leak(F.col("n_words"), F.col("doc_words"))).select(F.col("doc_id").alias("leaked_key")).distinct()
     return _keyed(docs).join(leaked, F.col("key") == F.col("leaked_key"), "left_anti").select("row.*")
 
 

@@ -28,6 +28,8 @@ from streamgauge.sources.files import write_table
 
 SAMPLED = 3
 MIN_WORDS = 5
+#: So many items are loaded at once.
+BLOCK_ITEMS = 5_000
 #: Items of so many words are searched for by parts of ``PART`` words. With at least eight parts, some have
 #: no more than their share of the edits.
 LONG = 512
@@ -250,7 +252,7 @@ class ItemIndex:
         return out
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.95, block_items: int = 5_000,
+def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.95, block_items: int = BLOCK_ITEMS,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for every passage that equals a benchmark item but for edits of at most ``1 -
     similarity`` of its words: ``doc_id, item_id, first_word, n_words, edits, similarity, doc_words`` (words of the document).
@@ -288,3 +290,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recal
         block = known.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == i).collect()
         leaks.append(write_table(search(ItemIndex.build(sorted(map(tuple, block), key=str), similarity, recall)), name="benchmark-leaks"))
     return reduce(DataFrame.unionByName, leaks)
+
+
+def is_leak(n_words, doc_words):
+    """Whether a passage tells that its document is leaked, for numbers or columns. Items of under five words, which
+    clean documents may contain as well, only count where they are the whole document."""
+    return (n_words >= MIN_WORDS) | (n_words == doc_words)
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.95,
+               text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``docs`` without those in which ``find_leaks`` finds a passage that is a leak. Each row is judged where it lies, so
+    no text is shuffled. All items are loaded at once: of more than ``BLOCK_ITEMS``, join the documents with
+    what ``find_leaks`` returns."""
+    known = items.select(F.col(item_col), F.col(item_text_col).cast("string")).where(F.col(item_text_col).isNotNull()).collect()
+    index = ItemIndex.build(sorted(map(tuple, known), key=str), similarity, recall)
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                texts = [words(t.as_py()) for t in b.column(at)]
+                bad = {d for d, _, _, n, _ in index.search(texts) if is_leak(n, len(texts[d]))}
+                yield b.filter(pa.array([d not in bad for d in range(b.num_rows)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

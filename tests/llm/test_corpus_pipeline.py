@@ -1,5 +1,5 @@
 import corpus_pipeline
-from streamgauge.llm import simhash
+from streamgauge.llm import decontaminate, simhash
 
 
 def test_every_stage_takes_effect(spark, data_dir):
@@ -57,3 +57,15 @@ def test_short_documents_are_not_taken_for_an_unknown_language(spark, data_dir):
     docs = given.unionByName(spark.createDataFrame(rows, given.schema))
     kept = corpus_pipeline.keep_known_languages(spark, docs, f"{data_dir}/sf0.001")
     assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-1]
+
+
+def test_texts_are_not_shuffled_to_drop_leaks(spark, scratch, monkeypatch):
+    # Made-up items and documents: a leaked item, one that is too short to count inside a text, a clean text.
+    spark.createDataFrame([(1, "seven green boats cross the wide river at noon"), (2, "yes")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["then seven green boats cross the wide river at noon again", "yes", "yes it is", "nothing of the kind", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert "Exchange" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4]
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 1)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()) == [2, 3, 4]
